@@ -17,6 +17,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Suffix rules, applied once each and in this order, after upper-casing and
 # accent folding.  \s and \d are Unicode-aware, as in Python's ``re``.
@@ -43,7 +44,7 @@ def name_key_text(name: str | None) -> str | None:
     return key.strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(lambda v: None if v is None or v is pd.NA else name_key_text(v))
 
