@@ -53,7 +53,8 @@ def batch_status(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
     ).withColumn("usable", F.col("bad_times") == 0)
 
 
-def _bad_batches(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
+def bad_batches(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
+    """Names of the batches holding a non-null time that does not parse."""
     return (
         feed.where(is_malformed_datetime(time_col, allow_date)).select("batch").distinct()
     )
@@ -72,8 +73,8 @@ def require_usable(feed: DataFrame, time_col: str, allow_date: bool, what: str)
         raise NoUsableBatch(f"no usable {what} file")
 
 
-def offer_daily_prices(offer_feed: DataFrame) -> DataFrame:
-    """Mean offer price per (date, plant_code) over usable records."""
+def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
+    """Sum and count of prices per (batch, date, plant_code), usable batches only."""
     records = offer_feed.where(F.col("ts").isNotNull()).select(
         "batch",
         "seq",
@@ -82,21 +83,30 @@ def offer_daily_prices(offer_feed: DataFrame) -> DataFrame:
         to_number("value").alias("price"),
     ).distinct()
     partial = records.groupBy("batch", "date", "plant_code").agg(
-        F.sum("price").alias("_sum"), F.count("price").alias("_n")
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_count")
     )
-    partial = partial.join(_bad_batches(offer_feed, "ts", False), "batch", "left_anti")
-    daily = partial.groupBy("date", "plant_code").agg(
-        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")
+    return partial.join(bad_batches(offer_feed, "ts", False), "batch", "left_anti")
+
+
+def offer_prices_from_partials(partials: DataFrame) -> DataFrame:
+    """Mean price per (date, plant_code) from partial sums and counts."""
+    daily = partials.groupBy("date", "plant_code").agg(
+        F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count")
     )
     return daily.select(
         "date",
         "plant_code",
-        F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("offer_price"),
+        F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count")).alias("offer_price"),
     )
 
 
-def generation_daily_sums(generation_feed: DataFrame) -> DataFrame:
-    """Sums of the three measures per (date, plant_code); all-missing sums are 0."""
+def offer_daily_prices(offer_feed: DataFrame) -> DataFrame:
+    """Mean offer price per (date, plant_code) over usable records."""
+    return offer_prices_from_partials(offer_batch_partials(offer_feed))
+
+
+def generation_batch_partials(generation_feed: DataFrame) -> DataFrame:
+    """Sums of the measures per (batch, date, plant_code), usable batches only."""
     records = generation_feed.where(F.col("date").isNotNull()).select(
         "batch",
         "seq",
@@ -104,27 +114,47 @@ def generation_daily_sums(generation_feed: DataFrame) -> DataFrame:
         "plant_code",
         *[to_number(m).alias(m) for m in MEASURES],
     ).distinct()
-    partial = records.groupBy("batch", "day", "plant_code").agg(
+    partial = records.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
         *[F.sum(m).alias(m) for m in MEASURES]
     )
-    partial = partial.join(_bad_batches(generation_feed, "date", True), "batch", "left_anti")
-    daily = partial.groupBy("day", "plant_code").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    return partial.join(bad_batches(generation_feed, "date", True), "batch", "left_anti")
+
+
+def generation_sums_from_partials(partials: DataFrame) -> DataFrame:
+    """Daily sums per (date, plant_code); a measure with no value sums to 0."""
+    daily = partials.groupBy("date", "plant_code").agg(*[F.sum(m).alias(m) for m in MEASURES])
     return daily.select(
-        F.col("day").alias("date"),
-        "plant_code",
-        *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES],
+        "date", "plant_code", *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in MEASURES]
     )
 
 
+def generation_daily_sums(generation_feed: DataFrame) -> DataFrame:
+    """Sums of the three measures per (date, plant_code); all-missing sums are 0."""
+    return generation_sums_from_partials(generation_batch_partials(generation_feed))
+
+
+def enrich_offers(daily: DataFrame, plant_operators: DataFrame) -> DataFrame:
+    """Attach plant attributes and operator to daily offer prices."""
+    dims = plant_operators.select("plant_code", "operator", "unit_name", "gen_type", "commissioned")
+    return attach_dimension(daily, dims, "plant_code").select(*OFFER_COLUMNS)
+
+
+def enrich_generation(daily: DataFrame, plant_operators: DataFrame) -> DataFrame:
+    """Attach plant attributes and operator to daily sums; no operator gives the label."""
+    dims = plant_operators.select("plant_code", "operator", "unit_name", "gen_type")
+    enriched = attach_dimension(daily, dims, "plant_code").withColumn(
+        "operator", F.coalesce(F.col("operator"), F.lit(UNMATCHED_OPERATOR))
+    )
+    return enriched.select(*GENERATION_COLUMNS)
+
+
 def build_offers(
     offer_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True
 ) -> DataFrame:
     """The daily offer table: mean price per plant-day with plant and operator."""
     if require_rows:
         require_usable(offer_feed, "ts", False, "offer")
-    daily = offer_daily_prices(offer_feed)
-    dims = plant_operators.select("plant_code", "operator", "unit_name", "gen_type", "commissioned")
-    return attach_dimension(daily, dims, "plant_code").select(*OFFER_COLUMNS)
+    return enrich_offers(offer_daily_prices(offer_feed), plant_operators)
 
 
 def build_generation(
@@ -133,12 +163,7 @@ def build_generation(
     """The daily generation table: summed measures per plant-day with plant and operator."""
     if require_rows:
         require_usable(generation_feed, "date", True, "generation")
-    daily = generation_daily_sums(generation_feed)
-    dims = plant_operators.select("plant_code", "operator", "unit_name", "gen_type")
-    enriched = attach_dimension(daily, dims, "plant_code").withColumn(
-        "operator", F.coalesce(F.col("operator"), F.lit(UNMATCHED_OPERATOR))
-    )
-    return enriched.select(*GENERATION_COLUMNS)
+    return enrich_generation(generation_daily_sums(generation_feed), plant_operators)
 
 
 def audit_unmatched_plants(facts: DataFrame) -> DataFrame:
