@@ -12,7 +12,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.plans import dimensions, feeds, generation_reports, market, offer_reports, quality, spot
+from wattline.plans import (
+    dimensions,
+    feeds,
+    generation_reports,
+    market,
+    offer_reports,
+    publish,
+    quality,
+    spot,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +82,8 @@ QUERIES: dict[str, Query] = {
     "bad_value_report": quality.run_bad_value_report,
     "quarantine_offer_records": quality.run_quarantine_offer_records,
     "quarantine_generation_records": quality.run_quarantine_generation_records,
+    "build_market_tables": publish.run_build_market_tables,
+    "export_plants_csv": publish.run_export_plants_csv,
+    "export_operator_map_csv": publish.run_export_operator_map_csv,
+    "workbook_round_trip": publish.run_workbook_round_trip,
 }
