@@ -8,7 +8,7 @@ plus final hash aggregates, and top-k plans as ``TakeOrderedAndProject``.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,20 @@ MAX_BROADCAST_ROWS = 2_000_000
 DateLike = _dt.date | str | None
 
 
-def _cols(cols: Iterable[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+# ---------------------------------------------------------- lineage
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
+    cluster) the rows are written there, so later jobs and lost executors
+    read them back instead of recomputing.  Without one they are persisted to
+    executor memory and disk, falling back to recomputation on loss.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
 
 
 # ---------------------------------------------------------------- joins

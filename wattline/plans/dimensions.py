@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.names import name_key
 from wattline.functions.parsing import calendar_date, strip_text
-from wattline.operators.core import attach_dimension, keep_first
+from wattline.operators.core import attach_dimension, keep_first, materialize
 from wattline.sources.tables import read_landed
 
 
@@ -51,6 +51,9 @@ def resolve_plant_operators(
 ) -> DataFrame:
     """Every plant with its operating company.
 
+    All inputs are dimension tables (their size follows the number of plants),
+    so these joins are left to adaptive execution, which broadcasts them.
+
     Plants are the clean master rows plus each override code absent from them.
     The lookup key is the name key of the unit name, replaced by its alias
     where one is listed; the operator comes from the operator map by exact key
@@ -68,15 +71,14 @@ def resolve_plant_operators(
     )
     keyed = plants.unionByName(extra).withColumn("own_key", name_key("unit_name"))
     alias_map = aliases.select(F.col("name_key").alias("own_key"), "alias")
-    keyed = attach_dimension(keyed, alias_map, "own_key").withColumn(
+    keyed = keyed.join(alias_map, "own_key", "left").withColumn(
         "lookup_key", F.coalesce("alias", "own_key")
     )
     matches = operator_map.where(F.col("name_key").isNotNull()).select(
         F.col("name_key").alias("lookup_key"), F.col("operator").alias("matched_operator")
     )
-    keyed = attach_dimension(keyed, matches, "lookup_key")
     forced = overrides.select("plant_code", F.col("operator").alias("forced_operator"))
-    keyed = attach_dimension(keyed, forced, "plant_code")
+    keyed = keyed.join(matches, "lookup_key", "left").join(forced, "plant_code", "left")
     return keyed.select(
         "plant_code",
         "unit_name",
@@ -178,12 +180,14 @@ def operator_map_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_operators_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_plant_operators(
+    """The plant dimension, computed once (name keys run in Python) and materialized."""
+    resolved = resolve_plant_operators(
         plants_from(spark, data_dir),
         operator_map_from(spark, data_dir),
         read_landed(spark, data_dir, "name_aliases"),
         read_landed(spark, data_dir, "operator_overrides"),
     )
+    return materialize(resolved)
 
 
 def run_build_plants(spark: SparkSession, data_dir: str) -> DataFrame:

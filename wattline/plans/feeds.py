@@ -4,14 +4,15 @@ Both feeds arrive as monthly files ("batches") of text records.  The plan per
 feed is the same and is built for very large, skewed inputs:
 
 1. Parse once on the JVM side; records without a time are ignored.
-2. Per batch, count records and malformed times (a small partial aggregate);
-   a batch with any malformed time is skipped whole.
+2. A batch with any malformed time is skipped whole; the names of such
+   batches come from a small aggregate.
 3. Drop re-landed copies with ``distinct`` over the record identity plus the
    parsed columns.  The shuffle key includes ``seq``, so even a batch or plant
    holding a third of all rows spreads over every reducer.
 4. Pre-aggregate per (batch, date, plant) in the same stage, so what moves
    next is at most one row per plant-day per batch.
-5. Drop skipped batches and finish the aggregate per (date, plant).
+5. Drop skipped batches, materialize the partials (which also tells whether
+   any file was usable) and finish the aggregate per (date, plant).
 6. Attach plant attributes and operators from the (size-checked, broadcast)
    plant dimension.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import is_malformed_datetime, parse_datetime, to_number
-from wattline.operators.core import attach_dimension
+from wattline.operators.core import attach_dimension, materialize
 from wattline.plans.dimensions import plant_operators_from
 from wattline.sources.tables import read_landed
 
@@ -60,19 +61,6 @@ def bad_batches(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
     )
 
 
-def require_usable(feed: DataFrame, time_col: str, allow_date: bool, what: str) -> None:
-    """Fail when no batch has a record with a time and no malformed time.
-
-    Only batch names and one flag per batch are aggregated for this check.
-    """
-    flags = feed.groupBy("batch").agg(
-        F.max(is_malformed_datetime(time_col, allow_date).cast("int")).alias("bad"),
-        F.max(F.col(time_col).isNotNull().cast("int")).alias("timed"),
-    )
-    if flags.where((F.col("bad") == 0) & (F.col("timed") == 1)).isEmpty():
-        raise NoUsableBatch(f"no usable {what} file")
-
-
 def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
     """Sum and count of prices per (batch, date, plant_code), usable batches only."""
     records = offer_feed.where(F.col("ts").isNotNull()).select(
@@ -148,22 +136,43 @@ def enrich_generation(daily: DataFrame, plant_operators: DataFrame) -> DataFrame
     return enriched.select(*GENERATION_COLUMNS)
 
 
+def _usable_partials(partials: DataFrame, what: str) -> DataFrame:
+    """Materialize per-batch partial aggregates and fail when there are none.
+
+    The partials hold one row per batch and plant-day, far fewer than the
+    records; materializing them makes the feed scan a single pass and lets the
+    check read stored rows.
+    """
+    stored = materialize(partials)
+    if stored.isEmpty():
+        raise NoUsableBatch(f"no usable {what} file")
+    return stored
+
+
 def build_offers(
     offer_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True
 ) -> DataFrame:
-    """The daily offer table: mean price per plant-day with plant and operator."""
+    """The daily offer table: mean price per plant-day with plant and operator.
+
+    With ``require_rows`` it fails when no landed file is usable.
+    """
+    partials = offer_batch_partials(offer_feed)
     if require_rows:
-        require_usable(offer_feed, "ts", False, "offer")
-    return enrich_offers(offer_daily_prices(offer_feed), plant_operators)
+        partials = _usable_partials(partials, "offer")
+    return enrich_offers(offer_prices_from_partials(partials), plant_operators)
 
 
 def build_generation(
     generation_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True
 ) -> DataFrame:
-    """The daily generation table: summed measures per plant-day with plant and operator."""
+    """The daily generation table: summed measures per plant-day with plant and operator.
+
+    With ``require_rows`` it fails when no landed file is usable.
+    """
+    partials = generation_batch_partials(generation_feed)
     if require_rows:
-        require_usable(generation_feed, "date", True, "generation")
-    return enrich_generation(generation_daily_sums(generation_feed), plant_operators)
+        partials = _usable_partials(partials, "generation")
+    return enrich_generation(generation_sums_from_partials(partials), plant_operators)
 
 
 def audit_unmatched_plants(facts: DataFrame) -> DataFrame:
@@ -175,14 +184,16 @@ def audit_unmatched_plants(facts: DataFrame) -> DataFrame:
 # ------------------------------------------------ readers over a data folder
 
 
-def offers_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_offers(read_landed(spark, data_dir, "offer_feed"), plant_operators_from(spark, data_dir))
+def offers_from(spark: SparkSession, data_dir: str, plant_operators: DataFrame | None = None) -> DataFrame:
+    ops = plant_operators if plant_operators is not None else plant_operators_from(spark, data_dir)
+    return build_offers(read_landed(spark, data_dir, "offer_feed"), ops)
 
 
-def generation_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_generation(
-        read_landed(spark, data_dir, "generation_feed"), plant_operators_from(spark, data_dir)
-    )
+def generation_from(
+    spark: SparkSession, data_dir: str, plant_operators: DataFrame | None = None
+) -> DataFrame:
+    ops = plant_operators if plant_operators is not None else plant_operators_from(spark, data_dir)
+    return build_generation(read_landed(spark, data_dir, "generation_feed"), ops)
 
 
 def run_build_offers(spark: SparkSession, data_dir: str) -> DataFrame:

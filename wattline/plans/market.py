@@ -128,22 +128,24 @@ def run_offer_vs_spot_daily(spark, data_dir, start: DateLike = None, end: DateLi
 
 
 def run_generation_weighted_offer(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    offers = filter_date_range(offers_from(spark, data_dir), start, end)
-    gen = filter_date_range(generation_from(spark, data_dir), start, end)
+    ops = plant_operators_from(spark, data_dir)
+    offers = filter_date_range(offers_from(spark, data_dir, ops), start, end)
+    gen = filter_date_range(generation_from(spark, data_dir, ops), start, end)
     return generation_weighted_offer(offers, gen)
 
 
 def run_plant_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plant_activity_summary(offers_from(spark, data_dir), generation_from(spark, data_dir))
+    ops = plant_operators_from(spark, data_dir)
+    return plant_activity_summary(offers_from(spark, data_dir, ops), generation_from(spark, data_dir, ops))
 
 
 def run_operator_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operator_portfolio(
-        plant_operators_from(spark, data_dir), generation_from(spark, data_dir), offers_from(spark, data_dir)
-    )
+    ops = plant_operators_from(spark, data_dir)
+    return operator_portfolio(ops, generation_from(spark, data_dir, ops), offers_from(spark, data_dir, ops))
 
 
 def run_default_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    ops = plant_operators_from(spark, data_dir)
     return default_date_ranges(
-        spot_prices_from(spark, data_dir), offers_from(spark, data_dir), generation_from(spark, data_dir)
+        spot_prices_from(spark, data_dir), offers_from(spark, data_dir, ops), generation_from(spark, data_dir, ops)
     )
