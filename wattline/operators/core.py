@@ -23,17 +23,24 @@ DateLike = _dt.date | str | None
 # ---------------------------------------------------------- lineage
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     With a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
-    cluster) the rows are written there, so later jobs and lost executors
-    read them back instead of recomputing.  Without one they are persisted to
-    executor memory and disk, falling back to recomputation on loss.
+    cluster) the rows are written there as a Parquet table in one job and read
+    back, so later jobs and lost executors read stored rows instead of
+    recomputing.  (``DataFrame.checkpoint`` would compute an unpersisted plan
+    twice: once for the action, once to write the files.)  Without a
+    checkpoint folder the rows are persisted to executor memory and disk.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        return df.persist()
+    from wattline.session import work_folder
+
+    path = work_folder(spark, "materialized", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- joins

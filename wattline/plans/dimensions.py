@@ -187,7 +187,7 @@ def plant_operators_from(spark: SparkSession, data_dir: str) -> DataFrame:
         read_landed(spark, data_dir, "name_aliases"),
         read_landed(spark, data_dir, "operator_overrides"),
     )
-    return materialize(resolved)
+    return materialize(resolved, "plant_operators")
 
 
 def run_build_plants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ Both feeds arrive as monthly files ("batches") of text records.  The plan per
 feed is the same and is built for very large, skewed inputs:
 
 1. Parse once on the JVM side; records without a time are ignored.
-2. A batch with any malformed time is skipped whole; the names of such
-   batches come from a small aggregate.
-3. Drop re-landed copies with ``distinct`` over the record identity plus the
-   parsed columns.  The shuffle key includes ``seq``, so even a batch or plant
+2. Records are parsed after that shuffle; each (batch, date, plant) partial
+   carries a malformed-time flag, and a batch with any malformed time is
+   skipped whole.
+3. Drop re-landed copies: hash-partition on (batch, seq), then ``distinct``
+   on the reduce side.  The key includes ``seq``, so even a batch or plant
    holding a third of all rows spreads over every reducer.
 4. Pre-aggregate per (batch, date, plant) in the same stage, so what moves
    next is at most one row per plant-day per batch.
@@ -61,19 +62,47 @@ def bad_batches(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
     )
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record: re-landed copies (same batch and seq) are identical rows.
+
+    Rows are hash-partitioned on (batch, seq) first, so deduplication and the
+    parsing after it run on the reduce side, evenly spread whatever the file
+    layout: a batch holding a third of all rows still spreads over every
+    reducer by ``seq``.  Copies usually sit in different files, so a map-side
+    pass would shrink little.
+    """
+    return records.repartition("batch", "seq").distinct()
+
+
+def drop_bad_batches(partials: DataFrame) -> DataFrame:
+    """Partials of the batches without any malformed time.
+
+    The bad-batch names come from the partials themselves (a small table),
+    so the feed is scanned once.
+    """
+    bad = partials.where(F.col("bad") > 0).select("batch").distinct()
+    return partials.join(bad, "batch", "left_anti").drop("bad")
+
+
 def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
-    """Sum and count of prices per (batch, date, plant_code), usable batches only."""
-    records = offer_feed.where(F.col("ts").isNotNull()).select(
+    """Sum and count of prices per (batch, date, plant_code), with a malformed-time flag.
+
+    Records with a malformed time form their own (batch, null date) groups
+    with ``bad`` set; :func:`drop_bad_batches` removes their whole batch.
+    """
+    records = distinct_records(
+        offer_feed.where(F.col("ts").isNotNull()).select("batch", "seq", "ts", "plant_code", "value")
+    )
+    parsed = records.select(
         "batch",
-        "seq",
         parse_datetime("ts").cast("date").alias("date"),
         "plant_code",
         to_number("value").alias("price"),
-    ).distinct()
-    partial = records.groupBy("batch", "date", "plant_code").agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_count")
+        is_malformed_datetime("ts").cast("int").alias("bad"),
+    )
+    return parsed.groupBy("batch", "date", "plant_code").agg(
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_count"), F.max("bad").alias("bad")
     )
-    return partial.join(bad_batches(offer_feed, "ts", False), "batch", "left_anti")
 
 
 def offer_prices_from_partials(partials: DataFrame) -> DataFrame:
@@ -90,22 +119,26 @@ def offer_prices_from_partials(partials: DataFrame) -> DataFrame:
 
 def offer_daily_prices(offer_feed: DataFrame) -> DataFrame:
     """Mean offer price per (date, plant_code) over usable records."""
-    return offer_prices_from_partials(offer_batch_partials(offer_feed))
+    return offer_prices_from_partials(drop_bad_batches(offer_batch_partials(offer_feed)))
 
 
 def generation_batch_partials(generation_feed: DataFrame) -> DataFrame:
-    """Sums of the measures per (batch, date, plant_code), usable batches only."""
-    records = generation_feed.where(F.col("date").isNotNull()).select(
+    """Sums of the measures per (batch, date, plant_code), with a malformed-date flag."""
+    records = distinct_records(
+        generation_feed.where(F.col("date").isNotNull()).select(
+            "batch", "seq", "date", "plant_code", *MEASURES
+        )
+    )
+    parsed = records.select(
         "batch",
-        "seq",
         parse_datetime("date", allow_date=True).cast("date").alias("day"),
         "plant_code",
         *[to_number(m).alias(m) for m in MEASURES],
-    ).distinct()
-    partial = records.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
-        *[F.sum(m).alias(m) for m in MEASURES]
+        is_malformed_datetime("date", allow_date=True).cast("int").alias("bad"),
+    )
+    return parsed.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
+        *[F.sum(m).alias(m) for m in MEASURES], F.max("bad").alias("bad")
     )
-    return partial.join(bad_batches(generation_feed, "date", True), "batch", "left_anti")
 
 
 def generation_sums_from_partials(partials: DataFrame) -> DataFrame:
@@ -118,7 +151,7 @@ def generation_sums_from_partials(partials: DataFrame) -> DataFrame:
 
 def generation_daily_sums(generation_feed: DataFrame) -> DataFrame:
     """Sums of the three measures per (date, plant_code); all-missing sums are 0."""
-    return generation_sums_from_partials(generation_batch_partials(generation_feed))
+    return generation_sums_from_partials(drop_bad_batches(generation_batch_partials(generation_feed)))
 
 
 def enrich_offers(daily: DataFrame, plant_operators: DataFrame) -> DataFrame:
@@ -137,16 +170,16 @@ def enrich_generation(daily: DataFrame, plant_operators: DataFrame) -> DataFrame
 
 
 def _usable_partials(partials: DataFrame, what: str) -> DataFrame:
-    """Materialize per-batch partial aggregates and fail when there are none.
+    """Materialize per-batch partial aggregates, keep usable batches, fail when none.
 
     The partials hold one row per batch and plant-day, far fewer than the
-    records; materializing them makes the feed scan a single pass and lets the
-    check read stored rows.
+    records; storing them makes the feed scan a single pass and lets the
+    check and the rest of the plan read stored rows.
     """
-    stored = materialize(partials)
-    if stored.isEmpty():
+    usable = drop_bad_batches(materialize(partials, f"{what}_partials"))
+    if usable.isEmpty():
         raise NoUsableBatch(f"no usable {what} file")
-    return stored
+    return usable
 
 
 def build_offers(
@@ -157,9 +190,8 @@ def build_offers(
     With ``require_rows`` it fails when no landed file is usable.
     """
     partials = offer_batch_partials(offer_feed)
-    if require_rows:
-        partials = _usable_partials(partials, "offer")
-    return enrich_offers(offer_prices_from_partials(partials), plant_operators)
+    usable = _usable_partials(partials, "offer") if require_rows else drop_bad_batches(partials)
+    return enrich_offers(offer_prices_from_partials(usable), plant_operators)
 
 
 def build_generation(
@@ -170,9 +202,8 @@ def build_generation(
     With ``require_rows`` it fails when no landed file is usable.
     """
     partials = generation_batch_partials(generation_feed)
-    if require_rows:
-        partials = _usable_partials(partials, "generation")
-    return enrich_generation(generation_sums_from_partials(partials), plant_operators)
+    usable = _usable_partials(partials, "generation") if require_rows else drop_bad_batches(partials)
+    return enrich_generation(generation_sums_from_partials(usable), plant_operators)
 
 
 def audit_unmatched_plants(facts: DataFrame) -> DataFrame:

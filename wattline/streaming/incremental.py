@@ -43,6 +43,7 @@ from pyspark.sql.types import (
 from wattline.plans.feeds import (
     MEASURES,
     bad_batches,
+    drop_bad_batches,
     enrich_generation,
     enrich_offers,
     generation_batch_partials,
@@ -92,7 +93,7 @@ def merge_spot(current: DataFrame, records: DataFrame) -> DataFrame:
 
 def merge_offers(current: DataFrame, ledger: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New offer state and ledger after adding the batches not merged before."""
-    fresh = offer_batch_partials(records).join(ledger, "batch", "left_anti")
+    fresh = drop_bad_batches(offer_batch_partials(records)).join(ledger, "batch", "left_anti")
     grouped = (
         current.unionByName(fresh.select(*OFFER_STATE.fieldNames()))
         .groupBy("date", "plant_code")
@@ -105,7 +106,7 @@ def merge_generation(
     current: DataFrame, ledger: DataFrame, records: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """New generation state and ledger after adding the batches not merged before."""
-    fresh = generation_batch_partials(records).join(ledger, "batch", "left_anti")
+    fresh = drop_bad_batches(generation_batch_partials(records)).join(ledger, "batch", "left_anti")
     grouped = (
         current.unionByName(fresh.select(*GENERATION_STATE.fieldNames()))
         .groupBy("date", "plant_code")
