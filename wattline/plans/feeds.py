@@ -48,7 +48,12 @@ def batch_status(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
     (batch, seq) then batch, so a large batch never lands in one task whole.
     """
     bad = is_malformed_datetime(time_col, allow_date)
-    per_record = feed.groupBy("batch", "seq").agg(F.max(bad.cast("int")).alias("_bad"))
+    per_record = (
+        feed.select("batch", "seq", time_col)
+        .repartition("batch", "seq")
+        .groupBy("batch", "seq")
+        .agg(F.max(bad.cast("int")).alias("_bad"))
+    )
     return per_record.groupBy("batch").agg(
         F.count("*").alias("records"),
         F.sum("_bad").alias("bad_times"),
