@@ -86,4 +86,7 @@ QUERIES: dict[str, Query] = {
     "export_plants_csv": publish.run_export_plants_csv,
     "export_operator_map_csv": publish.run_export_operator_map_csv,
     "workbook_round_trip": publish.run_workbook_round_trip,
+    "spot_price_volatility": spot.run_spot_price_volatility,
+    "schedule_accuracy_monthly": generation_reports.run_schedule_accuracy_monthly,
+    "redispatch_impact": generation_reports.run_redispatch_impact,
 }

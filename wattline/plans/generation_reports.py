@@ -52,7 +52,7 @@ def generation_top_operators(gen: DataFrame, k: int = 10) -> DataFrame:
     """Daily actual of the k operators with the largest period total.
 
     The ranking is a top-k over one row per operator; the daily rows of the
-    winners are kept by a semi-join against that k-row table.
+    winners are kept by joining that k-row table, broadcast (its size is k).
     """
     totals = gen.groupBy("operator").agg(F.sum("actual").alias("_total"))
     top = top_k(totals, [F.col("_total").desc_nulls_last(), F.col("operator").asc()], k)
@@ -142,6 +142,30 @@ def operator_generation_share(gen: DataFrame) -> DataFrame:
     )
 
 
+def schedule_accuracy_monthly(gen: DataFrame) -> DataFrame:
+    """Per (month, operator): scheduled energy, absolute deviation from it and
+    their ratio (null when nothing was scheduled), and the plants involved."""
+    monthly = gen.groupBy(month_start("date").alias("month"), "operator").agg(
+        F.sum("scheduled").alias("scheduled"),
+        F.sum(F.abs(deviation())).alias("abs_deviation"),
+        F.count_distinct("plant_code").alias("plants"),
+    )
+    return monthly.withColumn(
+        "relative_error",
+        F.when(F.col("scheduled") != 0, F.col("abs_deviation") / F.col("scheduled")),
+    )
+
+
+def redispatch_impact(gen: DataFrame) -> DataFrame:
+    """Per (date, gen_type): energy moved from schedule by redispatch, and plant-days."""
+    typed = gen.where(F.col("gen_type").isNotNull())
+    return typed.groupBy("date", "gen_type").agg(
+        F.sum(F.col("redispatched") - F.col("scheduled")).alias("redispatch_shift"),
+        F.sum(F.abs(F.col("redispatched") - F.col("scheduled"))).alias("redispatch_moved"),
+        F.count("*").alias("plants"),
+    )
+
+
 # ------------------------------------------------ readers over a data folder
 
 
@@ -191,3 +215,11 @@ def run_monthly_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_operator_generation_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return operator_generation_share(gen_from(spark, data_dir))
+
+
+def run_schedule_accuracy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule_accuracy_monthly(gen_from(spark, data_dir))
+
+
+def run_redispatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return redispatch_impact(gen_from(spark, data_dir))

@@ -59,8 +59,9 @@ def offer_daily_by_plant(offers: DataFrame) -> DataFrame:
 def offer_outlier_split(daily: DataFrame, k: float = 1.5) -> DataFrame:
     """Non-null daily rows with their plant's q1, q3 and fences, and ``inside``.
 
-    Quartiles are exact per plant; the per-plant table is small (one row per
-    plant) and is broadcast back after a size check.
+    Quartiles are exact per plant (a plant's values are its days, so the group
+    is calendar-bounded); the per-plant table has one row per plant and is
+    joined back, broadcast by adaptive execution when small.
     """
     priced = daily.where(F.col("offer_price").isNotNull())
     fences = iqr_fences(priced, ["plant_code"], "offer_price", k)

@@ -490,6 +490,25 @@ SELECT lookup_key, COUNT(*) AS plants, list_sort(list(plant_code)) AS plant_code
 FROM plant_ops WHERE lookup_key IS NOT NULL GROUP BY lookup_key HAVING COUNT(*) >= 2"""
 
 
+SPOT_PRICE_VOLATILITY = _SPOT_WITH + """
+, d AS (SELECT date, MAX(price) - MIN(price) AS spread FROM spot_prices GROUP BY date)
+SELECT date, spread,
+       AVG(spread) OVER (ORDER BY date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS rolling_spread,
+       COUNT(spread) OVER (ORDER BY date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS rolling_days
+FROM d"""
+
+SCHEDULE_ACCURACY_MONTHLY = _GEN_WITH + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, operator, SUM(scheduled) AS scheduled,
+       SUM(abs(actual - scheduled)) AS abs_deviation, COUNT(DISTINCT plant_code) AS plants,
+       CASE WHEN SUM(scheduled) <> 0 THEN SUM(abs(actual - scheduled)) / SUM(scheduled) END AS relative_error
+FROM generation GROUP BY ALL"""
+
+REDISPATCH_IMPACT = _GEN_WITH + """
+SELECT date, gen_type, SUM(redispatched - scheduled) AS redispatch_shift,
+       SUM(abs(redispatched - scheduled)) AS redispatch_moved, COUNT(*) AS plants
+FROM generation WHERE gen_type IS NOT NULL GROUP BY date, gen_type"""
+
+
 # Query name to reference SQL, for the queries above.
 REFERENCE_SQL: dict[str, str] = {
     "build_spot_prices": BUILD_SPOT_PRICES,
@@ -544,4 +563,7 @@ REFERENCE_SQL: dict[str, str] = {
     "registry_key_conflicts": REGISTRY_KEY_CONFLICTS,
     "plant_master_conflicts": PLANT_MASTER_CONFLICTS,
     "plant_name_collisions": PLANT_NAME_COLLISIONS,
+    "spot_price_volatility": SPOT_PRICE_VOLATILITY,
+    "schedule_accuracy_monthly": SCHEDULE_ACCURACY_MONTHLY,
+    "redispatch_impact": REDISPATCH_IMPACT,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import (
@@ -92,7 +92,7 @@ def build_spot_prices(spot_feed: DataFrame, require_rows: bool = True) -> DataFr
 def book_cells(spot_books: DataFrame) -> DataFrame:
     """Workbook rows reshaped to one row per (book, sheet_row, hour) with parsed values.
 
-    Dates keep nulls; ``strict_dates`` is left to the caller.
+    Dates stay text (``date_text``); callers decide how strictly to read them.
     """
     long = unpivot_columns(
         spot_books, ["book", "sheet_row", "date"], HOUR_COLUMNS, "hour_column", "cell"
@@ -156,6 +156,23 @@ def spot_daily_stats(spot: DataFrame) -> DataFrame:
     )
 
 
+def spot_price_volatility(spot: DataFrame, days: int = 30) -> DataFrame:
+    """Per date: the spread between the highest and lowest hourly price, and the
+    mean spread over the trailing ``days`` calendar days that have prices.
+
+    The rolling mean is a range window over the daily table, which holds one
+    row per date, so its single ordered partition stays calendar-sized.
+    """
+    daily = spot.groupBy("date").agg((F.max("price") - F.min("price")).alias("spread"))
+    trailing = Window.orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "date",
+        "spread",
+        F.avg("spread").over(trailing).alias("rolling_spread"),
+        F.count("spread").over(trailing).alias("rolling_days"),
+    )
+
+
 def spot_daily_labels(daily: DataFrame) -> DataFrame:
     """Display text for the daily statistics."""
     return daily.select(
@@ -369,6 +386,10 @@ def run_spot_daily_labels(spark, data_dir, start=None, end=None) -> DataFrame:
     return spot_daily_labels(run_spot_daily_stats(spark, data_dir, start, end))
 
 
+def run_spot_price_volatility(spark, data_dir, start=None, end=None) -> DataFrame:
+    return spot_price_volatility(spot_in_range(spot_prices_from(spark, data_dir), start, end))
+
+
 def run_spot_hourly_matrix(spark, data_dir, start=None, end=None, days=30) -> DataFrame:
     return spot_hourly_matrix(spot_prices_from(spark, data_dir), start, end, days)
 
