@@ -77,3 +77,17 @@ def test_workbooks_written_and_decoded_in_parallel(spark, scratch):
     assert written == {"book_a.xlsx": 2, "book_b.xlsx": 1}
     back = sorted(tuple(r) for r in read_workbooks(spark, folder, ["date", "h00", "version"], 3).collect())
     assert back == [("book_a.xlsx", 4, "2024-01-01", "1", None), ("book_b.xlsx", 7, "2024-01-02", "<&>", "TXR")]
+
+
+def test_payload_loader_fails_when_no_file_is_usable(spark, scratch):
+    import pytest
+
+    from wattline.sources.json_payloads import NoUsablePayload, load_payload_batches
+
+    folder = f"{scratch}/only_broken"
+    # Made-up truncated payload for the test.
+    os.makedirs(f"{folder}/batch=offers%2F2024-03%2Frun-broken.json")
+    with open(f"{folder}/batch=offers%2F2024-03%2Frun-broken.json/part-00000.txt", "w") as fh:
+        fh.write('[{"ts":"2024-03-01T00:00:00","pla')
+    with pytest.raises(NoUsablePayload):
+        load_payload_batches(spark, folder, ("ts", "plant_code", "value"))
