@@ -207,8 +207,11 @@ def write_workbooks(
             out.write(data)
         return pd.DataFrame({"file": [name], "rows": [len(rows)]})
 
+    # Copies are removed before grouping, so a workbook's group holds at most
+    # its distinct sheet rows however many times rows were repeated.
     return (
         df.select(file_col, row_col, *cols)
+        .distinct()
         .groupBy(file_col)
         .applyInPandas(write_group, "file string, rows long")
     )
