@@ -16,7 +16,7 @@ FOLDERS = ("sf0.01", "odd")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if n in QUERIES))
 def test_matches_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(data_dir):

@@ -509,6 +509,70 @@ SELECT date, gen_type, SUM(redispatched - scheduled) AS redispatch_shift,
 FROM generation WHERE gen_type IS NOT NULL GROUP BY date, gen_type"""
 
 
+SPOT_DAILY_LABELS = _SPOT_WITH + """
+, d AS (SELECT date, AVG(price) AS m, MIN(price) AS lo, MAX(price) AS hi FROM spot_prices GROUP BY date)
+SELECT strftime(date, '%Y-%m-%d') AS date_label, format('{:,.2f}', m) AS mean_label,
+       format('{:,.2f}', lo) AS min_label, format('{:,.2f}', hi) AS max_label
+FROM d"""
+
+_MONTH_OF_BATCH = "CAST(strptime(regexp_extract(batch, '/([0-9]{4}-[0-9]{2})/', 1) || '-01', '%Y-%m-%d') AS DATE)"
+
+BATCH_LOAD_STATUS = f"""
+WITH recs AS (
+  SELECT 'spot' AS feed, batch, seq,
+         MAX(CASE WHEN ts IS NOT NULL AND {_ts('ts')} IS NULL THEN 1 ELSE 0 END) AS bad
+  FROM spot_feed GROUP BY batch, seq
+  UNION ALL
+  SELECT 'offers', batch, seq, MAX(CASE WHEN ts IS NOT NULL AND {_ts('ts')} IS NULL THEN 1 ELSE 0 END)
+  FROM offer_feed GROUP BY batch, seq
+  UNION ALL
+  SELECT 'generation', batch, seq,
+         MAX(CASE WHEN date IS NOT NULL AND {_ts('date', True)} IS NULL THEN 1 ELSE 0 END)
+  FROM generation_feed GROUP BY batch, seq),
+st AS (SELECT feed, batch, {_MONTH_OF_BATCH} AS month, COUNT(*) AS records, CAST(SUM(bad) AS BIGINT) AS bad_times
+       FROM recs GROUP BY feed, batch),
+cal AS (SELECT feed, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM st GROUP BY feed)
+SELECT feed, batch, month, records, bad_times, bad_times = 0 AS usable FROM st
+UNION ALL
+SELECT feed, NULL, month, 0, 0, false FROM cal
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.feed = cal.feed AND st.month = cal.month)"""
+
+EXPORT_PLANTS_CSV = _with(_DIMS) + """
+SELECT NULLIF(plant_code, '') AS plant_code, NULLIF(unit_name, '') AS unit_name,
+       NULLIF(gen_type, '') AS gen_type, commissioned FROM plants"""
+
+EXPORT_OPERATOR_MAP_CSV = _with(_DIMS) + """
+SELECT NULLIF(name, '') AS name, NULLIF(name_key, '') AS name_key, NULLIF(operator, '') AS operator,
+       NULLIF(status, '') AS status, NULLIF(department, '') AS department,
+       NULLIF(municipality, '') AS municipality FROM opmap"""
+
+_BOOK_CELLS = ["date", *[f"h{h:02d}" for h in range(24)], "version"]
+
+WORKBOOK_ROUND_TRIP = (
+    "WITH b AS (SELECT DISTINCT book, sheet_row, "
+    + ", ".join(f"NULLIF({c}, '') AS {c}" for c in _BOOK_CELLS)
+    + " FROM spot_books)\nSELECT * FROM b WHERE COALESCE("
+    + ", ".join(_BOOK_CELLS)
+    + ") IS NOT NULL"
+)
+
+JSON_BATCH_ROUND_TRIP = "SELECT DISTINCT batch, seq, ts, plant_code, value FROM offer_feed"
+
+BUILD_MARKET_TABLES = _with(_SPOT, _HISTORY, _DIMS, _OFFERS, _GENERATION) + """
+SELECT 'plants' AS "table", COUNT(*) AS rows FROM plants
+UNION ALL SELECT 'operator_map', COUNT(*) FROM opmap
+UNION ALL SELECT 'plant_operators', COUNT(*) FROM plant_ops
+UNION ALL SELECT 'spot_prices', COUNT(*) FROM spot_prices
+UNION ALL SELECT 'spot_history', COUNT(*) FROM spot_history
+UNION ALL SELECT 'offers', COUNT(*) FROM offers
+UNION ALL SELECT 'generation', COUNT(*) FROM generation
+UNION ALL SELECT 'unmatched_offer_plants', COUNT(*) FROM (
+  SELECT DISTINCT plant_code, unit_name, gen_type FROM offers WHERE operator IS NULL OR operator = 'SIN OPERADOR')
+UNION ALL SELECT 'unmatched_generation_plants', COUNT(*) FROM (
+  SELECT DISTINCT plant_code, unit_name, gen_type FROM generation WHERE operator IS NULL OR operator = 'SIN OPERADOR')"""
+
+
 # Query name to reference SQL, for the queries above.
 REFERENCE_SQL: dict[str, str] = {
     "build_spot_prices": BUILD_SPOT_PRICES,
@@ -566,4 +630,18 @@ REFERENCE_SQL: dict[str, str] = {
     "spot_price_volatility": SPOT_PRICE_VOLATILITY,
     "schedule_accuracy_monthly": SCHEDULE_ACCURACY_MONTHLY,
     "redispatch_impact": REDISPATCH_IMPACT,
+    "spot_daily_labels": SPOT_DAILY_LABELS,
+    "batch_load_status": BATCH_LOAD_STATUS,
+    "export_plants_csv": EXPORT_PLANTS_CSV,
+    "export_operator_map_csv": EXPORT_OPERATOR_MAP_CSV,
+    "workbook_round_trip": WORKBOOK_ROUND_TRIP,
+    "json_batch_round_trip": JSON_BATCH_ROUND_TRIP,
+    "build_market_tables": BUILD_MARKET_TABLES,
+    # Incremental builds end in exactly the batch tables.
+    "stream_spot_prices": BUILD_SPOT_PRICES,
+    "upsert_spot_prices": BUILD_SPOT_PRICES,
+    "stream_offer_daily": BUILD_OFFERS,
+    "upsert_offers": BUILD_OFFERS,
+    "stream_generation_daily": BUILD_GENERATION,
+    "upsert_generation": BUILD_GENERATION,
 }
