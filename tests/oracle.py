@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
@@ -52,7 +53,13 @@ def _key(row):
     )
 
 
+_LABEL = re.compile(r"-?[0-9]{1,3}(,[0-9]{3})*[.][0-9]{2}")
+
+
 def _close(a, b) -> bool:
+    if isinstance(a, str) and isinstance(b, str) and _LABEL.fullmatch(a) and _LABEL.fullmatch(b):
+        # Two-decimal labels of means: summation order may move a half-cent tie.
+        return abs(float(a.replace(",", "")) - float(b.replace(",", ""))) <= 0.01 + 1e-9
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
