@@ -280,8 +280,10 @@ def spot_hour_coverage(spot: DataFrame) -> DataFrame:
 def spot_version_audit(spot_feed: DataFrame) -> DataFrame:
     """Per market hour: records and versions seen, the winner, and whether it was kept."""
     records = spot_records(spot_feed)
-    distinct_records = records.select("batch", "seq", "market_ts", "version").distinct()
-    counts = distinct_records.groupBy("market_ts").agg(
+    # Records are counted once per (batch, seq): hash them on that identity so
+    # a hot hour or batch still spreads, then count per hour.
+    once = records.select("batch", "seq", "market_ts", "version").repartition("batch", "seq").distinct()
+    counts = once.groupBy("market_ts").agg(
         F.count("*").alias("records"),
         F.count_distinct(F.coalesce(F.col("version"), F.lit("\u0000null"))).alias("versions"),
     )
