@@ -3,19 +3,19 @@
 Both feeds arrive as monthly files ("batches") of text records.  The plan per
 feed is the same and is built for very large, skewed inputs:
 
-1. Parse once on the JVM side; records without a time are ignored.
-2. Records are parsed after that shuffle; each (batch, date, plant) partial
-   carries a malformed-time flag, and a batch with any malformed time is
-   skipped whole.
-3. Drop re-landed copies: hash-partition on (batch, seq), then ``distinct``
-   on the reduce side.  The key includes ``seq``, so even a batch or plant
-   holding a third of all rows spreads over every reducer.
-4. Pre-aggregate per (batch, date, plant) in the same stage, so what moves
-   next is at most one row per plant-day per batch.
-5. Drop skipped batches, materialize the partials (which also tells whether
-   any file was usable) and finish the aggregate per (date, plant).
-6. Attach plant attributes and operators from the (size-checked, broadcast)
-   plant dimension.
+1. Records without a time are ignored; the rest are hash-partitioned on
+   (batch, seq) and re-landed copies are dropped with ``distinct`` on the
+   reduce side.  The key includes ``seq``, so even a batch or plant holding a
+   third of all rows spreads over every reducer.
+2. Records are parsed there, on the JVM side and evenly spread; each
+   (batch, date, plant) partial carries a malformed-time flag.
+3. Partials are pre-aggregated in the same stage, so what moves next is at
+   most one row per plant-day per batch.
+4. The partials are materialized (this also tells whether any file was
+   usable); batches with a malformed time are dropped whole, and the
+   aggregate is finished per (date, plant).
+5. Plant attributes and operators come from the plant dimension, broadcast
+   after a size check.
 """
 
 from __future__ import annotations
