@@ -20,6 +20,8 @@ feed is the same and is built for very large, skewed inputs:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from wattline.operators.core import attach_dimension, materialize
 from wattline.plans.dimensions import plant_operators_from
 from wattline.sources.tables import read_landed
 
+log = logging.getLogger(__name__)
+
 UNMATCHED_OPERATOR = "SIN OPERADOR"  # label given to generation rows without an operator
 
 OFFER_COLUMNS = ("date", "operator", "plant_code", "unit_name", "gen_type", "commissioned", "offer_price")
@@ -86,7 +90,24 @@ def drop_bad_batches(partials: DataFrame) -> DataFrame:
     so the feed is scanned once.
     """
     bad = partials.where(F.col("bad") > 0).select("batch").distinct()
-    return partials.join(bad, "batch", "left_anti").drop("bad")
+    return partials.join(bad, "batch", "left_anti").drop("bad", "records")
+
+
+def load_report(partials: DataFrame) -> DataFrame:
+    """Per batch: records with a time, and whether the batch is usable."""
+    return partials.groupBy("batch").agg(
+        F.sum("records").alias("records"), (F.max("bad") == 0).alias("usable")
+    )
+
+
+def _log_load(partials: DataFrame, what: str) -> None:
+    """Log usable and skipped file counts; the per-file list is ``load_report``."""
+    summary = load_report(partials).groupBy("usable").agg(
+        F.count("*").alias("files"), F.sum("records").alias("records")
+    )
+    for row in summary.collect():
+        state = "usable" if row["usable"] else "skipped (malformed times)"
+        log.info("%s feed: %d %s files, %d records", what, row["files"], state, row["records"])
 
 
 def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
@@ -106,7 +127,10 @@ def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
         is_malformed_datetime("ts").cast("int").alias("bad"),
     )
     return parsed.groupBy("batch", "date", "plant_code").agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_count"), F.max("bad").alias("bad")
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("price_count"),
+        F.count("*").alias("records"),
+        F.max("bad").alias("bad"),
     )
 
 
@@ -142,7 +166,7 @@ def generation_batch_partials(generation_feed: DataFrame) -> DataFrame:
         is_malformed_datetime("date", allow_date=True).cast("int").alias("bad"),
     )
     return parsed.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.max("bad").alias("bad")
+        *[F.sum(m).alias(m) for m in MEASURES], F.count("*").alias("records"), F.max("bad").alias("bad")
     )
 
 
@@ -181,7 +205,9 @@ def _usable_partials(partials: DataFrame, what: str) -> DataFrame:
     records; storing them makes the feed scan a single pass and lets the
     check and the rest of the plan read stored rows.
     """
-    usable = drop_bad_batches(materialize(partials, f"{what}_partials"))
+    stored = materialize(partials, f"{what}_partials")
+    _log_load(stored, what)
+    usable = drop_bad_batches(stored)
     if usable.isEmpty():
         raise NoUsableBatch(f"no usable {what} file")
     return usable
