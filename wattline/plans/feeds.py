@@ -198,15 +198,16 @@ def enrich_generation(daily: DataFrame, plant_operators: DataFrame) -> DataFrame
     return enriched.select(*GENERATION_COLUMNS)
 
 
-def _usable_partials(partials: DataFrame, what: str) -> DataFrame:
+def _usable_partials(partials: DataFrame, what: str, report: bool) -> DataFrame:
     """Materialize per-batch partial aggregates, keep usable batches, fail when none.
 
     The partials hold one row per batch and plant-day, far fewer than the
     records; storing them makes the feed scan a single pass and lets the
-    check and the rest of the plan read stored rows.
+    check, the file report and the rest of the plan read stored rows.
     """
     stored = materialize(partials, f"{what}_partials")
-    _log_load(stored, what)
+    if report:
+        _log_load(stored, what)
     usable = drop_bad_batches(stored)
     if usable.isEmpty():
         raise NoUsableBatch(f"no usable {what} file")
@@ -214,26 +215,30 @@ def _usable_partials(partials: DataFrame, what: str) -> DataFrame:
 
 
 def build_offers(
-    offer_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True
+    offer_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True, report: bool = False
 ) -> DataFrame:
     """The daily offer table: mean price per plant-day with plant and operator.
 
-    With ``require_rows`` it fails when no landed file is usable.
+    With ``require_rows`` it fails when no landed file is usable; with
+    ``report`` it logs the usable and skipped file counts.
     """
     partials = offer_batch_partials(offer_feed)
-    usable = _usable_partials(partials, "offer") if require_rows else drop_bad_batches(partials)
+    usable = _usable_partials(partials, "offer", report) if require_rows else drop_bad_batches(partials)
     return enrich_offers(offer_prices_from_partials(usable), plant_operators)
 
 
 def build_generation(
-    generation_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True
+    generation_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True, report: bool = False
 ) -> DataFrame:
     """The daily generation table: summed measures per plant-day with plant and operator.
 
-    With ``require_rows`` it fails when no landed file is usable.
+    With ``require_rows`` it fails when no landed file is usable; with
+    ``report`` it logs the usable and skipped file counts.
     """
     partials = generation_batch_partials(generation_feed)
-    usable = _usable_partials(partials, "generation") if require_rows else drop_bad_batches(partials)
+    usable = (
+        _usable_partials(partials, "generation", report) if require_rows else drop_bad_batches(partials)
+    )
     return enrich_generation(generation_sums_from_partials(usable), plant_operators)
 
 
