@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,21 @@ def default_date_ranges(spot: DataFrame, offers: DataFrame, gen: DataFrame) -> D
 # ------------------------------------------------ readers over a data folder
 
 
+def _both_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Offers, generation and the plant dimension; the two fact builds run as
+    concurrent Spark jobs.
+
+    Each build stores its per-batch partials eagerly; submitting both from two
+    driver threads lets their stages share the executors instead of running
+    one after the other.
+    """
+    ops = plant_operators_from(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        offers = pool.submit(offers_from, spark, data_dir, ops)
+        gen = pool.submit(generation_from, spark, data_dir, ops)
+        return offers.result(), gen.result(), ops
+
+
 def run_offer_vs_spot_daily(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
     spot = filter_date_range(spot_prices_from(spark, data_dir), start, end)
     offers = filter_date_range(offers_from(spark, data_dir), start, end)
@@ -128,24 +145,20 @@ def run_offer_vs_spot_daily(spark, data_dir, start: DateLike = None, end: DateLi
 
 
 def run_generation_weighted_offer(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    ops = plant_operators_from(spark, data_dir)
-    offers = filter_date_range(offers_from(spark, data_dir, ops), start, end)
-    gen = filter_date_range(generation_from(spark, data_dir, ops), start, end)
-    return generation_weighted_offer(offers, gen)
+    offers, gen, _ = _both_facts(spark, data_dir)
+    return generation_weighted_offer(filter_date_range(offers, start, end), filter_date_range(gen, start, end))
 
 
 def run_plant_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    ops = plant_operators_from(spark, data_dir)
-    return plant_activity_summary(offers_from(spark, data_dir, ops), generation_from(spark, data_dir, ops))
+    offers, gen, _ = _both_facts(spark, data_dir)
+    return plant_activity_summary(offers, gen)
 
 
 def run_operator_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    ops = plant_operators_from(spark, data_dir)
-    return operator_portfolio(ops, generation_from(spark, data_dir, ops), offers_from(spark, data_dir, ops))
+    offers, gen, ops = _both_facts(spark, data_dir)
+    return operator_portfolio(ops, gen, offers)
 
 
 def run_default_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    ops = plant_operators_from(spark, data_dir)
-    return default_date_ranges(
-        spot_prices_from(spark, data_dir), offers_from(spark, data_dir, ops), generation_from(spark, data_dir, ops)
-    )
+    offers, gen, _ = _both_facts(spark, data_dir)
+    return default_date_ranges(spot_prices_from(spark, data_dir), offers, gen)
