@@ -91,3 +91,25 @@ def test_payload_loader_fails_when_no_file_is_usable(spark, scratch):
         fh.write('[{"ts":"2024-03-01T00:00:00","pla')
     with pytest.raises(NoUsablePayload):
         load_payload_batches(spark, folder, ("ts", "plant_code", "value"))
+
+
+def test_numeric_date_cells_are_serial_dates_but_text_digits_stay_text():
+    import io
+    import zipfile
+
+    data = workbook_bytes(["date", "h00"], [(4, ["45000", "1"])], 3)
+    # Turn the written text cell A4 into a numeric cell holding the same serial.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.namelist():
+            body = src.read(item)
+            if item == "xl/worksheets/sheet1.xml":
+                text = body.decode()
+                text = text.replace(
+                    '<c r="A4" t="inlineStr"><is><t xml:space="preserve">45000</t></is></c>',
+                    '<c r="A4"><v>45000</v></c>',
+                )
+                body = text.encode()
+            dst.writestr(item, body)
+    assert list(decode_workbook(buf.getvalue(), 3)) == [(4, {"date": "2023-03-15", "h00": "1"})]
+    assert list(decode_workbook(data, 3)) == [(4, {"date": "45000", "h00": "1"})]

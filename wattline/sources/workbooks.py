@@ -8,8 +8,8 @@ each one in ``mapInPandas``, emitting the file name and sheet row of every
 data row, so thousands of workbooks decode on as many tasks.
 
 Supported on read: shared and inline strings, plain and formula string
-cells, numbers, booleans and sparse rows; a numeric cell under the ``date``
-header is taken as an Excel serial date.
+cells, numbers, booleans and sparse rows; a numeric cell (not a text cell)
+under the ``date`` header is taken as an Excel serial date.
 """
 
 from __future__ import annotations
@@ -163,6 +163,7 @@ def decode_workbook(data: bytes, header_row: int) -> Iterator[tuple[int, dict[st
         r = int(row.get("r") or next_row + 1)
         next_row = r
         cells: dict[int, str] = {}
+        numeric: set[int] = set()
         pos = -1
         for c in row.findall(f"{{{_MAIN}}}c"):
             ref = c.get("r")
@@ -170,13 +171,17 @@ def decode_workbook(data: bytes, header_row: int) -> Iterator[tuple[int, dict[st
             text = _cell_text(c, shared)
             if text is not None and text != "":
                 cells[pos] = text
+                if c.get("t") in (None, "n"):
+                    numeric.add(pos)
         row.clear()
         if r == header_row:
             header = {i: h.strip() for i, h in cells.items()}
         elif r > header_row and cells:
             named = {header[i]: v for i, v in cells.items() if i in header}
-            if "date" in named and re.fullmatch(r"[0-9]+(\.0+)?", named["date"]):
-                named["date"] = (_EXCEL_EPOCH + _dt.timedelta(days=int(float(named["date"])))).isoformat()
+            date_col = next((i for i, h in header.items() if h == "date"), None)
+            if date_col in numeric and re.fullmatch(r"[0-9]+(\.[0-9]+)?", named.get("date", "")):
+                serial = int(float(named["date"]))
+                named["date"] = (_EXCEL_EPOCH + _dt.timedelta(days=serial)).isoformat()
             yield r, named
 
 
