@@ -89,3 +89,21 @@ def test_file_stream_resumes_and_ignores_relanded_files(spark, scratch):
         inc.start_stream(spark, inc.SPOT, landing, folder).awaitTermination()
     got = rows_of(inc.spot_table(inc.read_state(spark, inc.SPOT, folder)))
     assert got == rows_of(build_spot_prices(feed))
+
+
+def test_payload_stream_equals_the_build(spark, scratch):
+    from wattline.sources.json_payloads import write_json_payloads
+
+    feed = landed(spark, "spot_feed", SPOT)
+    fields = inc.payload_fields(inc.SPOT)
+    landing, folder = f"{scratch}/payloads", f"{scratch}/state"
+    rounds = [
+        feed.where(feed.batch >= "spot/2024-04"),
+        feed.where(feed.batch < "spot/2024-04"),
+        feed.where(feed.batch == "spot/2024-03/run-00001.json"),
+    ]
+    for rows in rounds:
+        write_json_payloads(rows, landing, fields, mode="append")
+        inc.start_payload_stream(spark, inc.SPOT, landing, folder).awaitTermination()
+    got = rows_of(inc.spot_table(inc.read_state(spark, inc.SPOT, folder)))
+    assert got == rows_of(build_spot_prices(feed))

@@ -3,8 +3,9 @@
 Two entry styles share the same merges:
 
 * **Upserts** merge a DataFrame of newly landed records into a state folder.
-* **Streams** read landed files with Structured Streaming and apply the same
-  merge to every micro-batch through ``foreachBatch``.
+* **Streams** read landed files (Parquet record files or JSON payload files)
+  with Structured Streaming and apply the same merge to every micro-batch
+  through ``foreachBatch``.
 
 State per feed, always written as a new version (see :mod:`.state`):
 
@@ -52,6 +53,7 @@ from wattline.plans.feeds import (
     offer_prices_from_partials,
 )
 from wattline.plans.spot import hourly_rows, settled_records, spot_records
+from wattline.sources.json_payloads import payload_records, payload_schema
 from wattline.sources.tables import LANDED_SCHEMAS
 from wattline.streaming import state
 
@@ -227,3 +229,47 @@ def start_stream(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def payload_fields(feed: Feed) -> tuple[str, ...]:
+    """Record fields a payload file of ``feed`` carries (all but batch and seq)."""
+    return tuple(f for f in LANDED_SCHEMAS[feed.name].fieldNames() if f not in ("batch", "seq"))
+
+
+def start_payload_stream(
+    spark: SparkSession,
+    feed: Feed,
+    landing: str,
+    folder: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Stream landed JSON payload files (``batch=<name>/part-*.txt``) into ``folder``.
+
+    Each file is one JSON array of records; a file is read whole within one
+    micro-batch, where records are numbered by their array position and broken
+    files give nothing.  The merge is the same as for record files, so a file
+    landed twice or out of order changes nothing.
+    """
+    fields = payload_fields(feed)
+    reader = (
+        spark.readStream.schema(payload_schema(fields))
+        .option("multiLine", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .option("pathGlobFilter", "*.txt")
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = reader.json(landing).withColumn("_file", F.input_file_name())
+
+    def apply(parsed: DataFrame, epoch: int) -> None:
+        records = payload_records(parsed, fields)
+        _log_skipped(feed, records, epoch)
+        merge_step(parsed.sparkSession, feed, folder, records, epoch + 1)
+
+    writer = source.writeStream.foreachBatch(apply).option(
+        "checkpointLocation", f"{folder.rstrip('/')}/_checkpoint"
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
