@@ -137,7 +137,8 @@ def generation_table(current: DataFrame, plant_operators: DataFrame) -> DataFram
 
 @dataclass(frozen=True)
 class Feed:
-    """How one feed is merged: its state schema and merge function."""
+    """One feed's incremental state: the landed table it reads, the state schema,
+    and whether it keeps a ledger of merged batches."""
 
     name: str
     schema: StructType
