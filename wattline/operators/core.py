@@ -28,16 +28,13 @@ DateLike = _dt.date | str | None
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    With a checkpoint folder (``spark.checkpoint.dir``, shared storage on a
-    cluster) the rows are written there as a Parquet table in one job and read
-    back, so later jobs and lost executors read stored rows instead of
-    recomputing.  (``DataFrame.checkpoint`` would compute an unpersisted plan
-    twice: once for the action, once to write the files.)  Without a
-    checkpoint folder the rows are persisted to executor memory and disk.
+    The rows are written in one job as a Parquet table under the session's
+    checkpoint folder (shared storage on a cluster) and read back, so later jobs
+    and lost executors read stored rows instead of recomputing.
+    (``DataFrame.checkpoint`` would compute an unpersisted plan twice: once for
+    the action, once to write the files.)
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        return df.persist()
     path = work_folder(spark, "materialized", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,15 @@ def local_session(app_name: str = "wattline", cores: str = "*") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session on one machine that names none gets a temporary folder of its own.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.startswith("local") and "cluster" not in context.master:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach; "
