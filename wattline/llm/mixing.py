@@ -175,12 +175,13 @@ def draw_documents(
     """Rows of ``docs`` by their rates, with all columns.
 
     The whole part of a rate says how often a row is repeated; the fraction is
-    met by a hash of id and text, so the draw is the same in every run.  Rates
-    within a tenth of one count as one.
+    met by a hash of id and text, so the draw is the same in every run.  A document
+    that belongs mainly to the most wanted domain is never thinned out.
     """
     mixed = mixing_rates(docs, domains, targets, text_col)
     draw = F.pmod(F.xxhash64("doc.doc_id", f"doc.{text_col}"), F.lit(1 << 20)) / (1 << 20)
-    rate = F.when(F.abs(F.col("rate") - 1) <= 0.1, 1.0).otherwise(F.col("rate"))
+    wanted = F.map_from_arrays("domains", "p")[max(targets, key=targets.get)]
+    rate = F.when(wanted >= 0.5, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate"))
     times = F.floor(rate + draw).cast("int")
     return mixed.where(times > 0).select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
 
