@@ -163,7 +163,7 @@ def search_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                 pending, size = [], 0
             group = (row["anchor"], row["part"])
             pending.append(row)
-            size += min(row["copies"], 2) * (len(row["segment"]) + 1)
+            size += len(row["segment"]) + 1
     if pending:
         yield search()
 
