@@ -107,3 +107,45 @@ def test_payload_stream_equals_the_build(spark, scratch):
         inc.start_payload_stream(spark, inc.SPOT, landing, folder).awaitTermination()
     got = rows_of(inc.spot_table(inc.read_state(spark, inc.SPOT, folder)))
     assert got == rows_of(build_spot_prices(feed))
+
+
+def test_streams_and_upserts_share_a_folder(spark, scratch):
+    feed = landed(spark, "spot_feed", SPOT)
+    landing, folder = f"{scratch}/landing", f"{scratch}/state"
+    batches = sorted({r[0] for r in SPOT})
+    for way, batch in zip(("stream", "upsert", "stream"), batches):
+        rows = feed.where(feed.batch == batch)
+        if way == "upsert":
+            inc.upsert(spark, inc.SPOT, folder, rows)
+        else:
+            rows.coalesce(1).write.mode("append").parquet(landing)
+            inc.start_stream(spark, inc.SPOT, landing, folder).awaitTermination()
+    got = rows_of(inc.spot_table(inc.read_state(spark, inc.SPOT, folder)))
+    assert got == rows_of(build_spot_prices(feed))
+
+
+@pytest.mark.parametrize("stop", ["write_version", "publish"])
+def test_a_stop_during_a_merge_loses_nothing(spark, scratch, monkeypatch, stop):
+    """The second of three merges stops before or after its table is written, and runs again."""
+    feed = landed(spark, "spot_feed", SPOT)
+    folder = f"{scratch}/state"
+    parts = [feed.where(feed.batch == b) for b in sorted({r[0] for r in SPOT})]
+    inc.upsert(spark, inc.SPOT, folder, parts[0])
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(inc.state, stop, stopped)
+        inc.upsert(spark, inc.SPOT, folder, parts[1])
+    assert latest_version(spark, folder) == 1
+    for part in parts[1:]:
+        inc.upsert(spark, inc.SPOT, folder, part)
+    got = rows_of(inc.spot_table(inc.read_state(spark, inc.SPOT, folder)))
+    assert got == rows_of(build_spot_prices(feed))
+
+
+def test_a_missing_version_is_an_error(spark, scratch):
+    inc.state.publish(spark, scratch, 3)
+    with pytest.raises(Exception):
+        inc.read_state(spark, inc.SPOT, scratch)

@@ -17,7 +17,7 @@ DECIMAL = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?")
 number_like = st.one_of(
     st.from_regex(DECIMAL, fullmatch=True),
     st.text(alphabet="0123456789.,eE+-dn/a N", max_size=8),
-    st.sampled_from(["NaN", "inf", "Infinity", "", " 1", "1 ", "1_000", "0x1A"]),
+    st.sampled_from(["NaN", "inf", "Infinity", "", " 1", "1 ", "1_000", "0x1A", "12\n", "1e999"]),
 )
 
 
@@ -25,7 +25,7 @@ def python_number(text: str) -> float | None:
     if not DECIMAL.fullmatch(text):
         return None
     value = float(text)
-    return None if value != value else value
+    return value if abs(value) < float("inf") else None
 
 
 @settings(max_examples=25, deadline=None)

@@ -89,4 +89,10 @@ QUERIES: dict[str, Query] = {
     "spot_price_volatility": spot.run_spot_price_volatility,
     "schedule_accuracy_monthly": generation_reports.run_schedule_accuracy_monthly,
     "redispatch_impact": generation_reports.run_redispatch_impact,
+    "offer_hour_coverage": feeds.run_offer_hour_coverage,
+    "offer_coverage_by_plant": feeds.run_offer_coverage_by_plant,
+    "operator_offer_spread": offer_reports.run_operator_offer_spread,
+    "generation_reporting_gaps": generation_reports.run_generation_reporting_gaps,
+    "daily_merit_order": market.run_daily_merit_order,
+    "operator_spot_value_monthly": market.run_operator_spot_value_monthly,
 }

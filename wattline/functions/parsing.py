@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits with an optional point (or a
 # leading point), optional exponent.  "n/d", "", "NaN", "1,5" and "12d" fail.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A calendar date, YYYY-MM-DD.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # An ISO date-time: a date, 'T' or a space, then HH:MM with optional seconds
 # and fraction, without a zone.
 DATETIME_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?\z"
 )
 
 # Settlement versions in ascending rank.  Anything else, null included, ranks
@@ -43,16 +43,18 @@ def to_number(c: Column | str) -> Column:
     """Text to double; anything that is not plain decimal text becomes null.
 
     ``try_cast`` alone would accept ``NaN`` and ``1d``, so the shape is checked
-    first.  The result is never NaN.
+    first.  Numbers beyond the range of a double become null too, so one typing
+    error cannot make a whole sum infinite.  The result is never NaN.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text reads as a number under :func:`to_number`."""
     c = _col(c)
-    return c.isNotNull() & c.rlike(DECIMAL_TEXT) & c.try_cast("double").isNotNull()
+    return to_number(c).isNotNull()
 
 
 def parse_datetime(c: Column | str, allow_date: bool = False) -> Column:

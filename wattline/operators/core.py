@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from wattline.session import work_folder
 
-# A dimension side is broadcast only when a row count proves it is at most
-# this size; above it the join falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
-
 DateLike = _dt.date | str | None
 
 
@@ -43,26 +39,15 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 # ---------------------------------------------------------------- joins
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``dim`` hinted for broadcast when a count shows it has at most ``max_rows``.
-
-    Meant for dimension tables (plants, registry, parameter tables), whose size
-    follows the number of plants rather than the volume of facts.  Larger sides
-    are returned unhinted and Spark plans a shuffle join, which adaptive
-    execution can still split when a key is skewed.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def attach_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
+    facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a dimension onto facts by equality, broadcasting it when proven small."""
-    return facts.join(checked_broadcast(dim, max_rows), on, how)
+    """Join a dimension onto facts by equality.
+
+    Dimensions are stored tables, so Spark knows their size in bytes: it
+    broadcasts them below its threshold and plans a shuffle join above it.
+    """
+    return facts.join(dim, on, how)
 
 
 # ------------------------------------------------------- deduplication
@@ -125,7 +110,7 @@ def filter_date_range(
     return df.where(cond) if (s is not None or e is not None) else df
 
 
-def filter_members(df: DataFrame, selections: Mapping[str, Sequence[str]] | None) -> DataFrame:
+def filter_members(df: DataFrame, selections: Mapping[str, Sequence[str] | None] | None) -> DataFrame:
     """AND of IN-lists per column; an empty or missing list means no filter."""
     for col, values in (selections or {}).items():
         if values:
@@ -133,6 +118,15 @@ def filter_members(df: DataFrame, selections: Mapping[str, Sequence[str]] | None
     return df
 
 
+def member_lists(
+    operators: Sequence[str] | None = None,
+    gen_types: Sequence[str] | None = None,
+    unit_names: Sequence[str] | None = None,
+) -> dict[str, Sequence[str] | None]:
+    """The report filters as selections for :func:`filter_members`."""
+    return {"operator": operators, "gen_type": gen_types, "unit_name": unit_names}
+
+
 # -------------------------------------------------------- aggregations
 
 

@@ -20,13 +20,14 @@ feed is the same and is built for very large, skewed inputs:
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import is_malformed_datetime, parse_datetime, to_number
-from wattline.operators.core import attach_dimension, materialize
+from wattline.operators.core import DateLike, attach_dimension, check_range, materialize
 from wattline.plans.dimensions import plant_operators_from
 from wattline.sources.tables import read_landed
 
@@ -111,7 +112,8 @@ def _log_load(partials: DataFrame, what: str) -> None:
 
 
 def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
-    """Sum and count of prices per (batch, date, plant_code), with a malformed-time flag.
+    """Sum and count of prices per (batch, date, plant_code), with a malformed-time flag
+    and ``hours``, a bit for each hour that has a price.
 
     Records with a malformed time form their own (batch, null date) groups
     with ``bad`` set; :func:`drop_bad_batches` removes their whole batch.
@@ -119,16 +121,18 @@ def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
     records = distinct_records(
         offer_feed.where(F.col("ts").isNotNull()).select("batch", "seq", "ts", "plant_code", "value")
     )
-    parsed = records.select(
+    parsed = records.withColumn("market_ts", parse_datetime("ts")).select(
         "batch",
-        parse_datetime("ts").cast("date").alias("date"),
+        F.col("market_ts").cast("date").alias("date"),
         "plant_code",
         to_number("value").alias("price"),
+        F.expr("shiftleft(1, hour(market_ts))").alias("hour_bit"),
         is_malformed_datetime("ts").cast("int").alias("bad"),
     )
     return parsed.groupBy("batch", "date", "plant_code").agg(
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_count"),
+        F.bit_or(F.when(F.col("price").isNotNull(), F.col("hour_bit"))).alias("hours"),
         F.count("*").alias("records"),
         F.max("bad").alias("bad"),
     )
@@ -227,6 +231,72 @@ def build_offers(
     return enrich_offers(offer_prices_from_partials(usable), plant_operators)
 
 
+def offers_in_window(
+    offer_feed: DataFrame,
+    plant_operators: DataFrame,
+    start: DateLike = None,
+    end: DateLike = None,
+    lookback_days: int | None = None,
+) -> DataFrame:
+    """The rows of :func:`build_offers` with a date in ``[start, end]``.
+
+    Records of other dates are dropped in the scan, before any shuffle; those with
+    a malformed time stay, because they rule out their whole file.  A missing
+    start is the end less ``lookback_days``; a missing end is the last date of
+    the usable files, for which one pass reads only file names and times.
+    """
+    start, end = check_range(start, end)
+    if start is None and lookback_days is not None:
+        if end is None:
+            times = offer_feed.where(F.col("ts").isNotNull()).groupBy("batch").agg(
+                F.max(parse_datetime("ts").cast("date")).alias("last"),
+                F.max(is_malformed_datetime("ts")).alias("bad"),
+            )
+            end = times.where(~F.col("bad")).agg(F.max("last")).first()[0]
+            if end is None:
+                raise NoUsableBatch("no usable offer file")
+        start = end - dt.timedelta(days=lookback_days)
+    day = parse_datetime("ts").cast("date")
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (day >= F.lit(start))
+    if end is not None:
+        inside = inside & (day <= F.lit(end))
+    partials = materialize(
+        offer_batch_partials(offer_feed.where(inside | is_malformed_datetime("ts"))), "offer_partials"
+    )
+    return enrich_offers(offer_prices_from_partials(drop_bad_batches(partials)), plant_operators)
+
+
+def offer_hour_coverage(offer_feed: DataFrame) -> DataFrame:
+    """Per plant-day: the distinct hours with a usable offer, and the mean price they carry."""
+    partials = drop_bad_batches(materialize(offer_batch_partials(offer_feed), "offer_partials"))
+    daily = partials.where(F.col("plant_code").isNotNull()).groupBy("date", "plant_code").agg(
+        F.bit_count(F.coalesce(F.bit_or("hours"), F.lit(0))).cast("int").alias("hours"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_count").alias("price_count"),
+    )
+    price = F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count"))
+    return daily.select("date", "plant_code", "hours", price.alias("offer_price"))
+
+
+def offer_coverage_by_plant(offer_feed: DataFrame) -> DataFrame:
+    """Per plant-day: the share of its 24 hours with a usable offer, and the plant's mean share."""
+    share = (F.col("hours") / 24).alias("share")
+    daily = materialize(offer_hour_coverage(offer_feed).select("date", "plant_code", share), "coverage")
+    means = daily.groupBy("plant_code").agg(F.avg("share").alias("plant_share"))
+    return daily.join(means, "plant_code").select("date", "plant_code", "share", "plant_share")
+
+
+def redispatch_records(generation_feed: DataFrame) -> DataFrame:
+    """Feed records with a readable schedule and redispatch.
+
+    Records with a malformed date stay, because they rule out their whole file.
+    """
+    both = to_number("scheduled").isNotNull() & to_number("redispatched").isNotNull()
+    return generation_feed.where(both | is_malformed_datetime("date", allow_date=True))
+
+
 def build_generation(
     generation_feed: DataFrame, plant_operators: DataFrame, require_rows: bool = True, report: bool = False
 ) -> DataFrame:
@@ -263,6 +333,14 @@ def generation_from(
     return build_generation(read_landed(spark, data_dir, "generation_feed"), ops)
 
 
+def run_offer_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_hour_coverage(read_landed(spark, data_dir, "offer_feed"))
+
+
+def run_offer_coverage_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_coverage_by_plant(read_landed(spark, data_dir, "offer_feed"))
+
+
 def run_build_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers_from(spark, data_dir).orderBy(
         F.col("date").asc(), F.col("offer_price").desc_nulls_last(), F.col("plant_code").asc()

@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import month_start
-from wattline.operators.core import DateLike, filter_date_range, filter_members, top_k
-from wattline.plans.feeds import UNMATCHED_OPERATOR, generation_from
+from wattline.operators.core import DateLike, filter_date_range, filter_members, member_lists, top_k
+from wattline.plans.dimensions import plant_operators_from
+from wattline.plans.feeds import (
+    UNMATCHED_OPERATOR,
+    build_generation,
+    generation_from,
+    redispatch_records,
+)
 from wattline.plans.offer_reports import facet_options
+from wattline.sources.tables import read_clean, read_landed
 
 TYPE_DISPLAY_ORDER = ("Solar", "Eolica", "Hidraulica", "Termica")  # chart order of the types
 
@@ -157,7 +164,11 @@ def schedule_accuracy_monthly(gen: DataFrame) -> DataFrame:
 
 
 def redispatch_impact(gen: DataFrame) -> DataFrame:
-    """Per (date, gen_type): energy moved from schedule by redispatch, and plant-days."""
+    """Per (date, gen_type): energy moved from schedule by redispatch, and plant-days.
+
+    ``gen`` must be built from records that carry both values (see
+    ``feeds.redispatch_records``); a missing one would count as a move to zero.
+    """
     typed = gen.where(F.col("gen_type").isNotNull())
     return typed.groupBy("date", "gen_type").agg(
         F.sum(F.col("redispatched") - F.col("scheduled")).alias("redispatch_shift"),
@@ -166,39 +177,69 @@ def redispatch_impact(gen: DataFrame) -> DataFrame:
     )
 
 
+def generation_reporting_gaps(gen: DataFrame) -> DataFrame:
+    """Per plant: each unbroken run of dates without a row, up to the latest date of any plant."""
+    reported = gen.where(F.col("plant_code").isNotNull()).select("plant_code", "date").distinct()
+    latest = gen.where(F.col("plant_code").isNotNull()).agg(F.max("date")).scalar()
+    following = F.lead("date").over(Window.partitionBy("plant_code").orderBy("date"))
+    runs = reported.select(
+        "plant_code",
+        F.date_add("date", 1).alias("first_missing"),
+        F.date_sub(F.coalesce(following, F.date_add(latest, 1)), 1).alias("last_missing"),
+        following.isNull().alias("ongoing"),
+    )
+    days = (F.date_diff("last_missing", "first_missing") + 1).cast("long").alias("days")
+    return runs.select("plant_code", "first_missing", "last_missing", days, "ongoing").where("days > 0")
+
+
 # ------------------------------------------------ readers over a data folder
 
 
-def gen_from(spark, data_dir, start=None, end=None, selections=None) -> DataFrame:
-    return generation_in_period(generation_from(spark, data_dir), start, end, selections)
+def gen_from(
+    spark: SparkSession,
+    data_dir: str,
+    start: DateLike = None,
+    end: DateLike = None,
+    operators: Sequence[str] | None = None,
+    gen_types: Sequence[str] | None = None,
+    unit_names: Sequence[str] | None = None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    """Generation rows behind every report; its arguments are the filters of all of them.
+
+    Dates are inclusive (default: every date), and an empty or missing list selects
+    everything.  ``clean_dir`` names a folder of stored clean tables to read instead.
+    """
+    gen = read_clean(spark, clean_dir, "generation") if clean_dir else generation_from(spark, data_dir)
+    return generation_in_period(gen, start, end, member_lists(operators, gen_types, unit_names))
 
 
-def run_generation_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_daily_total(gen_from(spark, data_dir))
+def run_generation_daily_total(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return generation_daily_total(gen_from(spark, data_dir, **filters))
 
 
-def run_generation_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_by_type(gen_from(spark, data_dir))
+def run_generation_by_type(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return generation_by_type(gen_from(spark, data_dir, **filters))
 
 
-def run_generation_top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_top_operators(gen_from(spark, data_dir))
+def run_generation_top_operators(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return generation_top_operators(gen_from(spark, data_dir, **filters))
 
 
-def run_deviation_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deviation_daily_total(gen_from(spark, data_dir))
+def run_deviation_daily_total(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return deviation_daily_total(gen_from(spark, data_dir, **filters))
 
 
-def run_deviation_top_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deviation_top_operators(gen_from(spark, data_dir))
+def run_deviation_top_operators(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return deviation_top_operators(gen_from(spark, data_dir, **filters))
 
 
-def run_deviation_top_plants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deviation_top_plants(gen_from(spark, data_dir))
+def run_deviation_top_plants(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return deviation_top_plants(gen_from(spark, data_dir, **filters))
 
 
-def run_generation_deviation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_deviation_rows(gen_from(spark, data_dir))
+def run_generation_deviation_rows(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return generation_deviation_rows(gen_from(spark, data_dir, **filters))
 
 
 def run_generation_facet_options(spark, data_dir, start=None, end=None, operators=None, gen_types=None):
@@ -209,12 +250,14 @@ def run_generation_table_profile(spark: SparkSession, data_dir: str) -> DataFram
     return generation_table_profile(generation_from(spark, data_dir))
 
 
-def run_monthly_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_generation_mix(gen_from(spark, data_dir))
+def run_monthly_generation_mix(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return monthly_generation_mix(gen_from(spark, data_dir, **filters))
 
 
-def run_operator_generation_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operator_generation_share(gen_from(spark, data_dir))
+def run_operator_generation_share(
+    spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    return operator_generation_share(gen_from(spark, data_dir, start, end))
 
 
 def run_schedule_accuracy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,4 +265,9 @@ def run_schedule_accuracy_monthly(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_redispatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return redispatch_impact(gen_from(spark, data_dir))
+    compared = redispatch_records(read_landed(spark, data_dir, "generation_feed"))
+    return redispatch_impact(build_generation(compared, plant_operators_from(spark, data_dir)))
+
+
+def run_generation_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generation_reporting_gaps(generation_from(spark, data_dir))

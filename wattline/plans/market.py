@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.functions.parsing import month_start
 from wattline.operators.core import DateLike, filter_date_range
 from wattline.plans.dimensions import plant_operators_from
 from wattline.plans.feeds import generation_from, offers_from
@@ -47,6 +48,42 @@ def generation_weighted_offer(offers: DataFrame, gen: DataFrame) -> DataFrame:
     )
 
 
+def daily_merit_order(offers: DataFrame, gen: DataFrame) -> DataFrame:
+    """Each day's supply curve: generating plants from cheapest to dearest offer.
+
+    The window covers one day's plants, so it stays as small as the plant list.
+    """
+    priced = offers.where("plant_code IS NOT NULL AND offer_price IS NOT NULL")
+    running = gen.where(F.col("actual") > 0).select("date", "plant_code", "operator", "gen_type", "actual")
+    pairs = running.join(priced.select("date", "plant_code", "offer_price"), ["date", "plant_code"])
+    curve = Window.partitionBy("date").orderBy("offer_price", "plant_code")
+    return pairs.select(
+        "date",
+        "plant_code",
+        "operator",
+        "gen_type",
+        "offer_price",
+        "actual",
+        F.row_number().over(curve).alias("position"),
+        F.sum("actual").over(curve.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_actual"),
+    )
+
+
+def operator_spot_value_monthly(spot: DataFrame, gen: DataFrame) -> DataFrame:
+    """Per (month, operator): energy with a spot price, its value, and the price it captured."""
+    prices = spot_daily_stats(spot).select("date", "mean_price")
+    priced = gen.where(F.col("plant_code").isNotNull()).join(prices, "date", "left")
+    known = F.col("mean_price").isNotNull()
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0.0))
+    monthly = priced.groupBy(month_start("date").alias("month"), "operator").agg(
+        total(F.when(known, F.col("actual"))).alias("energy"),
+        total(F.col("actual") * F.col("mean_price")).alias("value"),
+        total(F.when(~known, F.col("actual"))).alias("unpriced_energy"),
+    )
+    captured = F.when(F.col("energy") != 0, F.col("value") / F.col("energy")).alias("captured_price")
+    return monthly.select("month", "operator", "energy", "value", captured, "unpriced_energy")
+
+
 def plant_activity_summary(offers: DataFrame, gen: DataFrame) -> DataFrame:
     """Per plant code: offer and generation activity, from the daily tables."""
     o = (
@@ -149,6 +186,15 @@ def run_generation_weighted_offer(spark, data_dir, start: DateLike = None, end:
     return generation_weighted_offer(filter_date_range(offers, start, end), filter_date_range(gen, start, end))
 
 
+def run_daily_merit_order(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    offers, gen, _ = _both_facts(spark, data_dir)
+    return daily_merit_order(filter_date_range(offers, start, end), filter_date_range(gen, start, end))
+
+
+def run_operator_spot_value_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_spot_value_monthly(spot_prices_from(spark, data_dir), generation_from(spark, data_dir))
+
+
 def run_plant_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     offers, gen, _ = _both_facts(spark, data_dir)
     return plant_activity_summary(offers, gen)

@@ -27,11 +27,15 @@ from wattline.operators.core import (
     filter_date_range,
     filter_members,
     iqr_fences,
+    materialize,
+    member_lists,
     position_by,
     rank_values,
     top_k,
 )
-from wattline.plans.feeds import offers_from
+from wattline.plans.dimensions import plant_operators_from
+from wattline.plans.feeds import offers_from, offers_in_window
+from wattline.sources.tables import read_clean, read_landed
 
 OFFER_LOOKBACK_DAYS = 180  # default offer period: the last date and the 180 before it
 DAILY_KEYS = ("operator", "gen_type", "plant_code", "unit_name", "date")
@@ -70,7 +74,7 @@ def offer_outlier_split(daily: DataFrame, k: float = 1.5) -> DataFrame:
     return joined.withColumn("inside", inside)
 
 
-def remove_outliers(daily: DataFrame, k: float = 1.5) -> DataFrame:
+def without_outliers(daily: DataFrame, k: float = 1.5) -> DataFrame:
     """Daily rows kept by the inclusive interquartile-range rule per plant."""
     return offer_outlier_split(daily, k).where("inside").select(*DAILY_KEYS, "offer_price")
 
@@ -184,48 +188,95 @@ def approx_offer_fences(daily: DataFrame, k: float = 1.5, accuracy: int = 10_000
     )
 
 
+def operator_offer_spread(offers: DataFrame) -> DataFrame:
+    """Per (date, operator): the lowest and highest plant offer, their spread and the plants."""
+    priced = offers.dropna(subset=["operator", "plant_code", "offer_price"])
+    daily = priced.groupBy("date", "operator").agg(
+        F.min("offer_price").alias("min_price"),
+        F.max("offer_price").alias("max_price"),
+        F.count("*").alias("plants"),
+    )
+    spread = (F.col("max_price") - F.col("min_price")).alias("spread")
+    return daily.select("date", "operator", "min_price", "max_price", spread, "plants")
+
+
 # ------------------------------------------------ readers over a data folder
 
 
-def daily_from(spark, data_dir, start=None, end=None, selections=None, clean=False):
-    daily = offer_daily_by_plant(offers_in_period(offers_from(spark, data_dir), start, end, selections))
-    return remove_outliers(daily) if clean else daily
+def period_offers(
+    spark: SparkSession,
+    data_dir: str,
+    start: DateLike = None,
+    end: DateLike = None,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    """Offer rows of the period, from stored clean tables if ``clean_dir`` names their folder."""
+    if clean_dir:
+        return offers_in_period(read_clean(spark, clean_dir, "offers"), start, end)
+    feed = read_landed(spark, data_dir, "offer_feed")
+    return offers_in_window(feed, plant_operators_from(spark, data_dir), start, end, OFFER_LOOKBACK_DAYS)
+
+
+def daily_from(
+    spark: SparkSession,
+    data_dir: str,
+    start: DateLike = None,
+    end: DateLike = None,
+    operators: Sequence[str] | None = None,
+    gen_types: Sequence[str] | None = None,
+    unit_names: Sequence[str] | None = None,
+    remove_outliers: bool = False,
+    clean_dir: str | None = None,
+) -> DataFrame:
+    """Daily offers behind every report; its arguments are the filters of all of them.
+
+    Dates are inclusive (default: the last 181 dates), and an empty or missing list
+    selects everything.
+    """
+    offers = filter_members(
+        period_offers(spark, data_dir, start, end, clean_dir), member_lists(operators, gen_types, unit_names)
+    )
+    daily = offer_daily_by_plant(offers)
+    return without_outliers(daily) if remove_outliers else daily
 
 
-def run_offer_daily_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_from(spark, data_dir)
+def run_offer_daily_by_plant(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return daily_from(spark, data_dir, **filters)
 
 
-def run_offer_daily_by_plant_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_from(spark, data_dir, clean=True)
+def run_offer_daily_by_plant_clean(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return daily_from(spark, data_dir, remove_outliers=True, **filters)
 
 
-def run_offer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offer_outliers(daily_from(spark, data_dir))
+def run_offer_outliers(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_outliers(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_operator_matrix(spark, data_dir, remove_outliers=False) -> DataFrame:
-    return offer_operator_matrix(daily_from(spark, data_dir, clean=remove_outliers))
+def run_offer_operator_matrix(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_operator_matrix(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_type_matrix(spark, data_dir, remove_outliers=False) -> DataFrame:
-    return offer_type_matrix(daily_from(spark, data_dir, clean=remove_outliers))
+def run_offer_type_matrix(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_type_matrix(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_plant_matrix(spark, data_dir, remove_outliers=False) -> DataFrame:
-    return offer_plant_matrix(daily_from(spark, data_dir, clean=remove_outliers))
+def run_offer_plant_matrix(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_plant_matrix(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_top_operators(spark, data_dir, remove_outliers=False) -> DataFrame:
-    return offer_top_operators(daily_from(spark, data_dir, clean=remove_outliers))
+def run_offer_top_operators(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_top_operators(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_plant_series(spark, data_dir, remove_outliers=False) -> DataFrame:
-    return offer_plant_series(daily_from(spark, data_dir, clean=remove_outliers))
+def run_offer_plant_series(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return offer_plant_series(daily_from(spark, data_dir, **filters))
 
 
-def run_offer_facet_options(spark, data_dir, start=None, end=None, operators=None, gen_types=None):
-    period = offers_in_period(offers_from(spark, data_dir), start, end)
+def run_offer_facet_options(
+    spark, data_dir, start=None, end=None, operators=None, gen_types=None, clean_dir=None
+) -> DataFrame:
+    # The choices are read three times, once per level.
+    period = materialize(period_offers(spark, data_dir, start, end, clean_dir), "period_offers")
     return facet_options(period, operators, gen_types)
 
 
@@ -233,5 +284,11 @@ def run_offer_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_table_profile(offers_from(spark, data_dir))
 
 
-def run_approx_offer_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_offer_fences(daily_from(spark, data_dir))
+def run_approx_offer_fences(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    return approx_offer_fences(daily_from(spark, data_dir, **filters))
+
+
+def run_operator_offer_spread(
+    spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    return operator_offer_spread(filter_date_range(offers_from(spark, data_dir), start, end))

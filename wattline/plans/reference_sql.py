@@ -504,9 +504,27 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, operator, SUM(scheduled
 FROM generation GROUP BY ALL"""
 
 REDISPATCH_IMPACT = _GEN_WITH + """
-SELECT date, gen_type, SUM(redispatched - scheduled) AS redispatch_shift,
-       SUM(abs(redispatched - scheduled)) AS redispatch_moved, COUNT(*) AS plants
-FROM generation WHERE gen_type IS NOT NULL GROUP BY date, gen_type"""
+, moved AS (
+  SELECT day AS date, plant_code, SUM(redispatched - scheduled) AS shift FROM gn_rec
+  WHERE batch NOT IN (SELECT batch FROM gn_bad) AND scheduled IS NOT NULL AND redispatched IS NOT NULL
+  GROUP BY day, plant_code)
+SELECT m.date, p.gen_type, SUM(m.shift) AS redispatch_shift, SUM(abs(m.shift)) AS redispatch_moved,
+       COUNT(*) AS plants
+FROM moved m JOIN plant_ops p ON p.plant_code = m.plant_code
+WHERE p.gen_type IS NOT NULL GROUP BY m.date, p.gen_type"""
+
+OFFER_HOUR_COVERAGE = _with(_DIMS, _OFFERS) + f"""
+SELECT d.date, d.plant_code,
+       CAST(COUNT(DISTINCT CASE WHEN {_num('value')} IS NOT NULL THEN hour({_ts('ts')}) END) AS INTEGER) AS hours,
+       any_value(d.offer_price) AS offer_price
+FROM offer_feed JOIN of_daily d ON d.date = CAST({_ts('ts')} AS DATE) AND d.plant_code = offer_feed.plant_code
+WHERE batch NOT IN (SELECT batch FROM of_bad) GROUP BY ALL"""
+
+OPERATOR_OFFER_SPREAD = _OFFER_WITH + """
+SELECT date, operator, MIN(offer_price) AS min_price, MAX(offer_price) AS max_price,
+       MAX(offer_price) - MIN(offer_price) AS spread, COUNT(*) AS plants
+FROM offers WHERE operator IS NOT NULL AND plant_code IS NOT NULL AND offer_price IS NOT NULL
+GROUP BY date, operator"""
 
 
 SPOT_DAILY_LABELS = _SPOT_WITH + """
@@ -630,6 +648,8 @@ REFERENCE_SQL: dict[str, str] = {
     "spot_price_volatility": SPOT_PRICE_VOLATILITY,
     "schedule_accuracy_monthly": SCHEDULE_ACCURACY_MONTHLY,
     "redispatch_impact": REDISPATCH_IMPACT,
+    "offer_hour_coverage": OFFER_HOUR_COVERAGE,
+    "operator_offer_spread": OPERATOR_OFFER_SPREAD,
     "spot_daily_labels": SPOT_DAILY_LABELS,
     "batch_load_status": BATCH_LOAD_STATUS,
     "export_plants_csv": EXPORT_PLANTS_CSV,

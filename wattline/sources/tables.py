@@ -103,6 +103,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_clean(spark: SparkSession, clean_dir: str, name: str) -> DataFrame:
+    """Read one clean table that ``build_market_tables`` has written to ``clean_dir``."""
+    return spark.read.schema(CLEAN_SCHEMAS[name]).parquet(f"{clean_dir.rstrip('/')}/{name}")
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(table_path(data_dir, name))

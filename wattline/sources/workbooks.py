@@ -57,7 +57,9 @@ _WORKBOOK_RELS = (
     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
     f'<Relationship Id="rId1" Type="{_REL}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
 )
-_XML_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that XML forbids or rewrites are stored as _xHHHH_, as spreadsheets do.
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def _arrow_uri(folder: str) -> str:
@@ -88,7 +90,7 @@ def column_index(letters: str) -> int:
 
 
 def _cell(ref: str, text: str) -> str:
-    value = escape(_XML_ILLEGAL.sub("", text))
+    value = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
 
 
@@ -133,13 +135,17 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_MAIN}}}t")) for si in root.iter(f"{{{_MAIN}}}si")]
+    return [_unescape("".join(t.text or "" for t in si.iter(f"{{{_MAIN}}}t"))) for si in root.iter(f"{{{_MAIN}}}si")]
+
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
 
 
 def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     kind = c.get("t")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in c.iter(f"{{{_MAIN}}}t"))
+        return _unescape("".join(t.text or "" for t in c.iter(f"{{{_MAIN}}}t")))
     v = c.find(f"{{{_MAIN}}}v")
     if v is None or v.text is None:
         return None

@@ -158,21 +158,25 @@ def _merge(feed: Feed, current: DataFrame, ledger: DataFrame | None, records: Da
     return merge_generation(current, ledger, records)
 
 
-def merge_step(spark: SparkSession, feed: Feed, folder: str, records: DataFrame, version: int) -> None:
-    """Merge ``records`` into version ``version - 1`` of ``folder`` as ``version``.
+def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) -> int:
+    """Merge newly landed records (whole batches) into the state; returns the new version.
 
-    Rerunning a step with the same version rewrites the same result, which is
-    what makes a restarted stream or upsert exactly-once.
+    The merge always starts from the latest published version, so streams and
+    upserts may share a folder.  Merging the same records again changes nothing:
+    spot state keeps the best record per hour, and the other feeds pass over
+    batches that their ledger lists.  A restarted stream or upsert may therefore
+    repeat its last step.
     """
-    current = state.read_version(spark, f"{folder}/table", version - 1, feed.schema)
-    ledger = (
-        state.read_version(spark, f"{folder}/ledger", version - 1, LEDGER) if feed.has_ledger else None
-    )
+    latest = state.latest_version(spark, folder)
+    version = latest + 1
+    current = state.read_version(spark, f"{folder}/table", latest, feed.schema)
+    ledger = state.read_version(spark, f"{folder}/ledger", latest, LEDGER) if feed.has_ledger else None
     new_state, new_ledger = _merge(feed, current, ledger, records)
     state.write_version(new_state, f"{folder}/table", version)
     if new_ledger is not None:
         state.write_version(new_ledger, f"{folder}/ledger", version)
     state.publish(spark, folder, version)
+    return version
 
 
 def read_state(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
@@ -180,16 +184,6 @@ def read_state(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     return state.read_version(spark, f"{folder}/table", state.latest_version(spark, folder), feed.schema)
 
 
-# ----------------------------------------------------------------- upserts
-
-
-def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) -> int:
-    """Merge newly landed records (whole batches) into the state; returns the new version."""
-    version = state.latest_version(spark, folder) + 1
-    merge_step(spark, feed, folder, records, version)
-    return version
-
-
 # ----------------------------------------------------------------- streams
 
 
@@ -223,7 +217,7 @@ def start_stream(
 
     def apply(records: DataFrame, epoch: int) -> None:
         _log_skipped(feed, records, epoch)
-        merge_step(records.sparkSession, feed, folder, records, epoch + 1)
+        upsert(records.sparkSession, feed, folder, records)
 
     writer = source.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{folder.rstrip('/')}/_checkpoint"
@@ -267,7 +261,7 @@ def start_payload_stream(
     def apply(parsed: DataFrame, epoch: int) -> None:
         records = payload_records(parsed, fields)
         _log_skipped(feed, records, epoch)
-        merge_step(parsed.sparkSession, feed, folder, records, epoch + 1)
+        upsert(parsed.sparkSession, feed, folder, records)
 
     writer = source.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{folder.rstrip('/')}/_checkpoint"

@@ -1,43 +1,48 @@
 """Versioned state tables for incremental jobs.
 
 A state folder holds numbered versions ``v000001``, ``v000002``... written as
-Parquet, and a one-row ``_latest`` pointer written after a version is
-complete.  A merge reads version n and writes version n + 1; retrying it
-rewrites the same version from the same input, so a stop at any point loses
-nothing and counts nothing twice.  Reading a written version also cuts the
-lineage of the merged plans.
+Parquet, and under ``_published`` one empty marker file for each version that is
+complete.  A merge reads the latest published version and writes the next one.
+Publishing only ever adds a marker, so a stop at any point leaves the last
+complete version in place; what it had begun is written again by the next merge.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+import re
 
-_POINTER_SCHEMA = StructType([StructField("version", LongType(), False)])
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def version_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/v{version:06d}"
 
 
+def _markers(spark: SparkSession, folder: str):
+    """The folder of publication markers, as a Hadoop path with its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_published")
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def latest_version(spark: SparkSession, folder: str) -> int:
-    """The last completed version of a state folder, 0 when there is none."""
-    try:
-        rows = spark.read.schema(_POINTER_SCHEMA).json(f"{folder.rstrip('/')}/_latest").collect()
-    except AnalysisException:
+    """The last published version of a state folder, 0 when there is none."""
+    path, files = _markers(spark, folder)
+    if not files.exists(path):
         return 0
-    return max((r["version"] for r in rows), default=0)
+    names = (status.getPath().getName() for status in files.listStatus(path))
+    return max((int(m[1]) for m in map(re.compile(r"v(\d+)").fullmatch, names) if m), default=0)
 
 
 def read_version(spark: SparkSession, folder: str, version: int, schema: StructType) -> DataFrame:
-    """A state version; version 0, or one never written, is empty."""
+    """A state version; only version 0, before any merge, is empty.
+
+    A version that should be there but cannot be read is an error: taking it for
+    an empty table would publish a state without its history.
+    """
     if version <= 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(version_path(folder, version))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(folder, version))
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> None:
@@ -45,7 +50,7 @@ def write_version(df: DataFrame, folder: str, version: int) -> None:
 
 
 def publish(spark: SparkSession, folder: str, version: int) -> None:
-    """Point readers at ``version`` once it is completely written."""
-    spark.createDataFrame([(version,)], _POINTER_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        f"{folder.rstrip('/')}/_latest"
-    )
+    """Let readers see ``version``, once it is completely written."""
+    path, files = _markers(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"v{version:06d}")
+    files.create(marker, False).close()
