@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import materialize
+from wattline.llm.texts import constant_table, materialize
 
 # Short notices as they stand in file headers, by SPDX identifier.
 TEMPLATES = (
@@ -157,4 +157,4 @@ def scan_licenses(files: DataFrame, templates: DataFrame) -> DataFrame:
 
 def template_table(spark: SparkSession) -> DataFrame:
     """The built-in templates as ``(license, passage)``."""
-    return spark.createDataFrame(TEMPLATES, "license string, passage string").coalesce(1)
+    return constant_table(spark, TEMPLATES, ["license", "passage"])

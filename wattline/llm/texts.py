@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.core import materialize
 
-__all__ = ["materialize", "read_table", "text_function"]
+__all__ = ["constant_table", "materialize", "read_table", "text_function"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def constant_table(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
+    """A one-partition table of a few constant rows, made inside the JVM."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
 def text_function(measure: Callable[[str], Sequence], schema: str) -> Callable[..., Column]:
     """A column function that applies ``measure`` to each text of an Arrow batch.
 

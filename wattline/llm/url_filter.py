@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import read_table
+from wattline.llm.texts import constant_table, read_table
 
 # (host, path, verdict): a rule covers its host and all subdomains.
 RULES = (
@@ -130,5 +130,5 @@ def judge_urls(
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule and verdict for the address of every page."""
-    labelled = spark.createDataFrame(LABELLED_URLS, "url string, label int")
+    labelled = constant_table(spark, LABELLED_URLS, ["url", "label"])
     return judge_urls(read_table(spark, data_dir, "pages"), labelled)
