@@ -20,6 +20,15 @@ def test_ids_equal_the_unsplit_encoding_and_decode_to_the_text(spark, documents)
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_stored_ids_decode_to_the_text(spark, documents):
+    path = byte_bpe.default_ranks()
+    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(ROWS), path), path)
+    texts = sorted((str(r["doc_id"]), bytes(r["decoded"]).decode(), len(r["ids"])) for r in coded.collect())
+    digests = byte_bpe.token_digests(documents(ROWS), path, keep_ids=True).collect()
+    assert [t[:2] for t in texts] == sorted((str(i), t or "") for i, t in ROWS)
+    assert [t[2] for t in texts] == [n for _, n in sorted((str(r["doc_id"]), len(r["ids"])) for r in digests)]
+
+
 def test_long_texts_are_cut(spark):
     parts = list(byte_bpe.pieces(LONG, 1_000))
     assert len(parts) > 100 and "".join(parts) == LONG

@@ -105,19 +105,24 @@ def token_digests(
     keep_ids: bool = False,
 ) -> DataFrame:
     """Token count, digests of the ids and of the decoded bytes, and on demand the ids."""
-    coded = decode_documents(encode_documents(docs, rank_path, id_col, text_col), rank_path)
-
-    @F.pandas_udf("string")
-    def ids_sha256(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(np.asarray(i, "<u4").tobytes()).hexdigest() for i in ids])
-
-    return coded.select(
-        id_col,
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        *(["ids"] if keep_ids else []),
-    )
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+    # Encoding and decoding share one function, so ids need not travel in between.
+    @F.pandas_udf(schema + (", ids array<int>" if keep_ids else ""))
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        coder = encoding(ranks.value)
+        rows = []
+        for text in texts:
+            ids = encode(coder, text if isinstance(text, str) else "")
+            decoded = coder.decode_bytes(ids.tolist())
+            row = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest())
+            rows.append((*row, ids.astype("i4")) if keep_ids else row)
+        names = [part.split()[0] for part in schema.split(", ")]
+        return pd.DataFrame(rows, columns=names + ["ids"] * keep_ids)
+
+    coded = docs.select(F.col(id_col), digests.asNondeterministic()(F.col(text_col)).alias("coded"))
+    return coded.select(id_col, "coded.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
