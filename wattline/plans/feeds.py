@@ -3,19 +3,19 @@
 Both feeds arrive as monthly files ("batches") of text records.  The plan per
 feed is the same and is built for very large, skewed inputs:
 
-1. Records without a time are ignored; the rest are hash-partitioned on
-   (batch, seq) and re-landed copies are dropped with ``distinct`` on the
-   reduce side.  The key includes ``seq``, so even a batch or plant holding a
-   third of all rows spreads over every reducer.
-2. Records are parsed there, on the JVM side and evenly spread; each
+1. Records without a time are ignored; the rest are parsed as they are read, so
+   typed values are shuffled and not text.
+2. They are hash-partitioned on (batch, seq) and re-landed copies are dropped
+   with ``distinct`` on the reduce side.  The key includes ``seq``, so even a
+   batch or plant holding a third of all rows spreads over every reducer.  Each
    (batch, date, plant) partial carries a malformed-time flag.
 3. Partials are pre-aggregated in the same stage, so what moves next is at
    most one row per plant-day per batch.
 4. The partials are materialized (this also tells whether any file was
    usable); batches with a malformed time are dropped whole, and the
    aggregate is finished per (date, plant).
-5. Plant attributes and operators come from the plant dimension, broadcast
-   after a size check.
+5. Plant attributes and operators come from the stored plant dimension, whose
+   size decides whether Spark broadcasts it.
 """
 
 from __future__ import annotations
@@ -54,10 +54,10 @@ def batch_status(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
     """
     bad = is_malformed_datetime(time_col, allow_date)
     per_record = (
-        feed.select("batch", "seq", time_col)
+        feed.select("batch", "seq", bad.cast("int").alias("_bad"))
         .repartition("batch", "seq")
         .groupBy("batch", "seq")
-        .agg(F.max(bad.cast("int")).alias("_bad"))
+        .agg(F.max("_bad").alias("_bad"))
     )
     return per_record.groupBy("batch").agg(
         F.count("*").alias("records"),
@@ -75,11 +75,10 @@ def bad_batches(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: re-landed copies (same batch and seq) are identical rows.
 
-    Rows are hash-partitioned on (batch, seq) first, so deduplication and the
-    parsing after it run on the reduce side, evenly spread whatever the file
-    layout: a batch holding a third of all rows still spreads over every
-    reducer by ``seq``.  Copies usually sit in different files, so a map-side
-    pass would shrink little.
+    Rows are hash-partitioned on (batch, seq) first, so deduplication runs on the
+    reduce side, evenly spread: a batch holding a third of all rows still spreads
+    over every reducer by ``seq``.  Copies usually sit in different files, so a
+    map-side pass would shrink little.
     """
     return records.repartition("batch", "seq").distinct()
 
@@ -119,15 +118,17 @@ def offer_batch_partials(offer_feed: DataFrame) -> DataFrame:
     with ``bad`` set; :func:`drop_bad_batches` removes their whole batch.
     """
     records = distinct_records(
-        offer_feed.where(F.col("ts").isNotNull()).select("batch", "seq", "ts", "plant_code", "value")
+        offer_feed.where(F.col("ts").isNotNull()).select(
+            "batch", "seq", parse_datetime("ts").alias("market_ts"), "plant_code", to_number("value").alias("price")
+        )
     )
-    parsed = records.withColumn("market_ts", parse_datetime("ts")).select(
+    parsed = records.select(
         "batch",
         F.col("market_ts").cast("date").alias("date"),
         "plant_code",
-        to_number("value").alias("price"),
+        "price",
         F.expr("shiftleft(1, hour(market_ts))").alias("hour_bit"),
-        is_malformed_datetime("ts").cast("int").alias("bad"),
+        F.col("market_ts").isNull().cast("int").alias("bad"),
     )
     return parsed.groupBy("batch", "date", "plant_code").agg(
         F.sum("price").alias("price_sum"),
@@ -159,18 +160,17 @@ def generation_batch_partials(generation_feed: DataFrame) -> DataFrame:
     """Sums of the measures per (batch, date, plant_code), with a malformed-date flag."""
     records = distinct_records(
         generation_feed.where(F.col("date").isNotNull()).select(
-            "batch", "seq", "date", "plant_code", *MEASURES
+            "batch",
+            "seq",
+            parse_datetime("date", allow_date=True).cast("date").alias("day"),
+            "plant_code",
+            *[to_number(m).alias(m) for m in MEASURES],
         )
     )
-    parsed = records.select(
-        "batch",
-        parse_datetime("date", allow_date=True).cast("date").alias("day"),
-        "plant_code",
-        *[to_number(m).alias(m) for m in MEASURES],
-        is_malformed_datetime("date", allow_date=True).cast("int").alias("bad"),
-    )
-    return parsed.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
-        *[F.sum(m).alias(m) for m in MEASURES], F.count("*").alias("records"), F.max("bad").alias("bad")
+    return records.groupBy("batch", F.col("day").alias("date"), "plant_code").agg(
+        *[F.sum(m).alias(m) for m in MEASURES],
+        F.count("*").alias("records"),
+        F.max(F.col("day").isNull().cast("int")).alias("bad"),
     )
 
 

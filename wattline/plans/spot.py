@@ -204,16 +204,12 @@ def spot_hourly_matrix(
 ) -> DataFrame:
     """Date-by-hour matrix of mean prices, columns ``h0`` to ``h23``.
 
-    Pivot values are fixed (0-23), so no job is spent discovering them.  An
-    hour column that is null on every row is left out; finding those costs
-    one small aggregate of at most 24 values.
+    All 24 hours are fixed columns, so the schema never depends on the data and no
+    job is spent on finding it; an hour without a price is null.
     """
     window = spot_hourly_window(spot, start, end, days)
     matrix = window.groupBy("date").pivot("hour", list(range(24))).agg(F.avg("price"))
-    matrix = matrix.toDF("date", *[f"h{h}" for h in range(24)])
-    priced = window.where(F.col("price").isNotNull()).select("hour").distinct().collect()
-    present = {r["hour"] for r in priced}
-    return matrix.select("date", *[f"h{h}" for h in range(24) if h in present])
+    return matrix.toDF("date", *[f"h{h}" for h in range(24)])
 
 
 def spot_monthly_distribution(spot: DataFrame, approximate: bool = False) -> DataFrame:

@@ -240,12 +240,11 @@ def read_workbooks(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = posixpath.basename(path)
-                for r, named in decode_workbook(bytes(content), header_row):
-                    out.append([name, r, *[named.get(c) for c in cols]])
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+                rows = decode_workbook(bytes(content), header_row)
+                out = [[name, r, *[named.get(c) for c in cols]] for r, named in rows]
+                yield pd.DataFrame(out, columns=out_schema.fieldNames())
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     return files.select("path", "content").mapInPandas(decode, out_schema)

@@ -25,6 +25,7 @@ malformed spot time fails the merge.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from wattline.operators.core import materialize
 from wattline.plans.feeds import (
     MEASURES,
-    bad_batches,
     drop_bad_batches,
     enrich_generation,
     enrich_offers,
@@ -53,12 +54,14 @@ from wattline.plans.feeds import (
     offer_prices_from_partials,
 )
 from wattline.plans.spot import hourly_rows, settled_records, spot_records
-from wattline.sources.json_payloads import payload_records, payload_schema
+from wattline.sources.json_payloads import PAYLOAD_FILE, payload_records, payload_rows
 from wattline.sources.tables import LANDED_SCHEMAS
 from wattline.streaming import state
 
 log = logging.getLogger(__name__)
 
+NAMED_FILES = 20  # unusable files that a log message lists by name
+
 SPOT_STATE = StructType(
     [
         StructField("batch", StringType()),
@@ -93,28 +96,16 @@ def merge_spot(current: DataFrame, records: DataFrame) -> DataFrame:
     return settled_records(candidates).select(*SPOT_STATE.fieldNames())
 
 
-def merge_offers(current: DataFrame, ledger: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New offer state and ledger after adding the batches not merged before."""
-    fresh = drop_bad_batches(offer_batch_partials(records)).join(ledger, "batch", "left_anti")
-    grouped = (
-        current.unionByName(fresh.select(*OFFER_STATE.fieldNames()))
-        .groupBy("date", "plant_code")
-        .agg(F.sum("price_sum").alias("price_sum"), F.sum("price_count").alias("price_count"))
-    )
-    return grouped, ledger.unionByName(records.select("batch").distinct()).distinct()
-
-
-def merge_generation(
-    current: DataFrame, ledger: DataFrame, records: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """New generation state and ledger after adding the batches not merged before."""
-    fresh = drop_bad_batches(generation_batch_partials(records)).join(ledger, "batch", "left_anti")
+def merge_sums(current: DataFrame, ledger: DataFrame, partials: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New plant-day sums and ledger after adding the batches not merged before."""
+    fresh = drop_bad_batches(partials).join(ledger, "batch", "left_anti")
+    keys = ("date", "plant_code")
     grouped = (
-        current.unionByName(fresh.select(*GENERATION_STATE.fieldNames()))
-        .groupBy("date", "plant_code")
-        .agg(*[F.sum(m).alias(m) for m in MEASURES])
+        current.unionByName(fresh.select(*current.columns))
+        .groupBy(*keys)
+        .agg(*[F.sum(c).alias(c) for c in current.columns if c not in keys])
     )
-    return grouped, ledger.unionByName(records.select("batch").distinct()).distinct()
+    return grouped, ledger.unionByName(partials.select("batch").distinct()).distinct()
 
 
 # ----------------------------------------------------- tables from state
@@ -138,24 +129,24 @@ def generation_table(current: DataFrame, plant_operators: DataFrame) -> DataFram
 @dataclass(frozen=True)
 class Feed:
     """One feed's incremental state: the landed table it reads, the state schema,
-    and whether it keeps a ledger of merged batches."""
+    and, for state made of sums, the aggregate per batch that is merged into it."""
 
     name: str
     schema: StructType
-    has_ledger: bool
+    partials: Callable[[DataFrame], DataFrame] | None = None
 
 
-SPOT = Feed("spot_feed", SPOT_STATE, False)
-OFFERS = Feed("offer_feed", OFFER_STATE, True)
-GENERATION = Feed("generation_feed", GENERATION_STATE, True)
+SPOT = Feed("spot_feed", SPOT_STATE)
+OFFERS = Feed("offer_feed", OFFER_STATE, offer_batch_partials)
+GENERATION = Feed("generation_feed", GENERATION_STATE, generation_batch_partials)
 
 
-def _merge(feed: Feed, current: DataFrame, ledger: DataFrame | None, records: DataFrame):
-    if feed is SPOT:
-        return merge_spot(current, records), None
-    if feed is OFFERS:
-        return merge_offers(current, ledger, records)
-    return merge_generation(current, ledger, records)
+def _log_skipped(what: str, files: DataFrame) -> None:
+    """Warn of unusable files: how many, and the names of the first few."""
+    count = files.count()
+    if count:
+        names = [r[0] for r in files.orderBy(files.columns[0]).limit(NAMED_FILES).collect()]
+        log.warning("skipped %d file(s) with %s: %s", count, what, ", ".join(names))
 
 
 def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) -> int:
@@ -166,15 +157,23 @@ def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) ->
     spot state keeps the best record per hour, and the other feeds pass over
     batches that their ledger lists.  A restarted stream or upsert may therefore
     repeat its last step.
+
+    Offers and generation are summed up per batch and plant-day first and stored,
+    so the merge, the ledger and the report of skipped files read the new records
+    once.
     """
     latest = state.latest_version(spark, folder)
     version = latest + 1
     current = state.read_version(spark, f"{folder}/table", latest, feed.schema)
-    ledger = state.read_version(spark, f"{folder}/ledger", latest, LEDGER) if feed.has_ledger else None
-    new_state, new_ledger = _merge(feed, current, ledger, records)
-    state.write_version(new_state, f"{folder}/table", version)
-    if new_ledger is not None:
-        state.write_version(new_ledger, f"{folder}/ledger", version)
+    if feed.partials is None:
+        state.write_version(merge_spot(current, records), f"{folder}/table", version)
+    else:
+        partials = materialize(feed.partials(records), f"{feed.name}-partials")
+        _log_skipped("malformed times", partials.where("bad > 0").select("batch").distinct())
+        ledger = state.read_version(spark, f"{folder}/ledger", latest, LEDGER)
+        table, ledger = merge_sums(current, ledger, partials)
+        state.write_version(table, f"{folder}/table", version)
+        state.write_version(ledger, f"{folder}/ledger", version)
     state.publish(spark, folder, version)
     return version
 
@@ -187,15 +186,6 @@ def read_state(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- streams
 
 
-def _log_skipped(feed: Feed, records: DataFrame, epoch: int) -> None:
-    if feed is SPOT:
-        return
-    time_col, allow_date = ("ts", False) if feed is OFFERS else ("date", True)
-    skipped = [r["batch"] for r in bad_batches(records, time_col, allow_date).collect()]
-    if skipped:
-        log.warning("micro-batch %d: skipped %d file(s) with malformed times: %s", epoch, len(skipped), skipped)
-
-
 def start_stream(
     spark: SparkSession,
     feed: Feed,
@@ -216,7 +206,6 @@ def start_stream(
     source = reader.parquet(landing)
 
     def apply(records: DataFrame, epoch: int) -> None:
-        _log_skipped(feed, records, epoch)
         upsert(records.sparkSession, feed, folder, records)
 
     writer = source.writeStream.foreachBatch(apply).option(
@@ -242,26 +231,20 @@ def start_payload_stream(
     """Stream landed JSON payload files (``batch=<name>/part-*.txt``) into ``folder``.
 
     Each file is one JSON array of records; a file is read whole within one
-    micro-batch, where records are numbered by their array position and broken
-    files give nothing.  The merge is the same as for record files, so a file
+    micro-batch, where records are numbered by their array position; broken files
+    give nothing and are named in the log.  The merge is the same as for record files, so a file
     landed twice or out of order changes nothing.
     """
     fields = payload_fields(feed)
-    reader = (
-        spark.readStream.schema(payload_schema(fields))
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .option("pathGlobFilter", "*.txt")
-    )
+    reader = spark.readStream.schema(PAYLOAD_FILE).option("pathGlobFilter", "*.txt")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.json(landing).withColumn("_file", F.input_file_name())
+    source = payload_rows(reader.text(landing, wholetext=True), fields)
 
     def apply(parsed: DataFrame, epoch: int) -> None:
-        records = payload_records(parsed, fields)
-        _log_skipped(feed, records, epoch)
-        upsert(parsed.sparkSession, feed, folder, records)
+        rows = materialize(parsed, "payload-rows")
+        _log_skipped("broken content", rows.where("broken").select("file"))
+        upsert(rows.sparkSession, feed, folder, payload_records(rows, fields))
 
     writer = source.writeStream.foreachBatch(apply).option(
         "checkpointLocation", f"{folder.rstrip('/')}/_checkpoint"
