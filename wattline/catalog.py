@@ -28,6 +28,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 QUERIES: dict[str, Query] = {
     "build_spot_prices": spot.run_build_spot_prices,
     "build_spot_history": spot.run_build_spot_history,
+    "merge_spot_sources": spot.run_merge_spot_sources,
     "build_plants": dimensions.run_build_plants,
     "build_operator_map": dimensions.run_build_operator_map,
     "resolve_plant_operators": dimensions.run_resolve_plant_operators,

@@ -146,6 +146,11 @@ _GEN_WITH = _with(_DIMS, _GENERATION)
 
 BUILD_SPOT_PRICES = _SPOT_WITH + "SELECT date, hour, price FROM spot_prices"
 
+MERGE_SPOT_SOURCES = _with(_SPOT, _HISTORY) + """
+SELECT date, hour, COALESCE(s.price, h.price) AS price, s.price AS feed_price, h.price AS book_price,
+       s.price - h.price AS difference
+FROM spot_prices s FULL JOIN spot_history h USING (date, hour)"""
+
 BUILD_SPOT_HISTORY = _with(_HISTORY) + "SELECT date, hour, price FROM spot_history"
 
 UNPIVOT_SPOT_BOOKS = (
@@ -595,6 +600,7 @@ UNION ALL SELECT 'unmatched_generation_plants', COUNT(*) FROM (
 REFERENCE_SQL: dict[str, str] = {
     "build_spot_prices": BUILD_SPOT_PRICES,
     "build_spot_history": BUILD_SPOT_HISTORY,
+    "merge_spot_sources": MERGE_SPOT_SOURCES,
     "unpivot_spot_books": UNPIVOT_SPOT_BOOKS,
     "build_plants": BUILD_PLANTS,
     "build_operator_map": BUILD_OPERATOR_MAP,

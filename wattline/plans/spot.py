@@ -129,6 +129,20 @@ def build_spot_history(spot_books: DataFrame) -> DataFrame:
     return first.select(F.col("date").cast("date"), "hour", "price")
 
 
+def merge_spot_sources(feed_prices: DataFrame, book_prices: DataFrame) -> DataFrame:
+    """One price per hour from the settled feed, else from the workbooks, and their difference."""
+    feed = feed_prices.select("date", "hour", F.col("price").alias("feed_price"))
+    book = book_prices.select("date", "hour", F.col("price").alias("book_price"))
+    return feed.join(book, ["date", "hour"], "full").select(
+        "date",
+        "hour",
+        F.coalesce("feed_price", "book_price").alias("price"),
+        "feed_price",
+        "book_price",
+        (F.col("feed_price") - F.col("book_price")).alias("difference"),
+    )
+
+
 # ----------------------------------------------------------------- reports
 
 
@@ -360,6 +374,17 @@ def spot_history_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_spot_history(read_landed(spark, data_dir, "spot_books"))
 
 
+def run_merge_spot_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged hourly prices; with ``out_dir`` they are stored there as ``merged_spot_prices``."""
+    merged = merge_spot_sources(spot_prices_from(spark, data_dir), spot_history_from(spark, data_dir))
+    merged = merged.orderBy("date", "hour")
+    if out_dir is None:
+        return merged
+    path = f"{out_dir.rstrip('/')}/merged_spot_prices"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_build_spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spot_prices_from(spark, data_dir).orderBy("date", "hour")
 
