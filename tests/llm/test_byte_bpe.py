@@ -34,5 +34,15 @@ def test_long_texts_are_cut(spark):
     assert len(parts) > 100 and "".join(parts) == LONG
 
 
+def test_very_long_white_space(spark, documents):
+    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
+    whole = byte_bpe.encoding(ranks)
+    for blank in (" ", "\n", "\u3000"):
+        for text in (blank * 70_000, f"a {blank * 70_000}b", f"{blank * 70_000} 1{blank * 70_000}"):
+            assert byte_bpe.encode(ranks, text).tolist() == whole.encode_ordinary(text)
+    digests = byte_bpe.token_digests(documents([(1, "x" + "\n" * 2_000_000 + "y")]), byte_bpe.default_ranks())
+    assert digests.first()["decoded_sha256"] == hashlib.sha256(b"x" + b"\n" * 2_000_000 + b"y").hexdigest()
+
+
 def test_empty_table(spark, documents):
     assert byte_bpe.token_digests(documents([]), byte_bpe.default_ranks()).count() == 0

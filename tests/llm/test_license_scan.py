@@ -8,6 +8,7 @@ FILES = [
     ("vendor/lib/COPYING", "# Foo\nThis work is licensed under the GNU General Public License, version 3."),
     ("vendor/lib/deep/er/c.c", "int main;"),
     ("vendor/other.c", None),
+    ("vendor/names.txt", "License " + "a.b-" * 100_000),
     ("vendor/long.txt", "words " * 30_000 + "\nLicensed under CC BY-NC 4.0.\n" + "words " * 30_000),
     (None, "Released under the MIT License."),
 ]
@@ -29,6 +30,7 @@ def test_notices_and_inheritance(spark):
         ("vendor/lib/COPYING", "GPL-3.0", "notice", "vendor/lib/COPYING"),
         ("vendor/lib/deep/er/c.c", "GPL-3.0", "inherited", "vendor/lib/COPYING"),
         ("vendor/long.txt", "CC-BY-NC-4.0", "notice", "vendor/long.txt"),
+        ("vendor/names.txt", "MIT", "inherited", "LICENSE"),
         ("vendor/other.c", "MIT", "inherited", "LICENSE"),
     ]
 

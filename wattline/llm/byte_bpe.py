@@ -3,7 +3,9 @@
 Ranks come from a local file, one ``base64-token rank`` pair a line.  Long
 texts are cut before a space that follows a letter or digit: no match of the
 split pattern reaches across such a place, and none looks back over it, so the
-pieces give the same ids as the whole.  Decoding joins the raw bytes of the ids,
+pieces give the same ids as the whole.  A very long run of white space is one match
+of the pattern, less its last character when text follows; the pattern's look-ahead
+would exhaust the matcher there, so such runs are merged without it.  Decoding joins the raw bytes of the ids,
 because one character may be spread over several tokens.
 """
 
@@ -29,13 +31,16 @@ SPLIT_PATTERN = (
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CHARS = 65_536
 SAFE_CUT = re.compile(r"(?<=[A-Za-z0-9])(?= [A-Za-z])")
+# Unicode white space, as the split pattern's \s has it.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
+ONE_MATCH = r"(?s).+"
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(rank_lines: bytes) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=4)
+def encoding(rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoder of a rank file's content, built once per Python worker."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def pieces(text: str, size: int = PIECE_CHARS):
@@ -50,10 +55,17 @@ def pieces(text: str, size: int = PIECE_CHARS):
     yield text[at:]
 
 
-def encode(coder: tiktoken.Encoding, text: str) -> np.ndarray:
+def encode(rank_lines: bytes, text: str) -> np.ndarray:
     """Token ids of a whole text, without special tokens."""
-    parts = [np.asarray(coder.encode_ordinary(piece), "<u4") for piece in pieces(text)]
-    return np.concatenate(parts)
+    parts: list[list[int]] = []
+    at = 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        parts += map(encoding(rank_lines).encode_ordinary, pieces(text[at : blank.start()]))
+        parts.append(encoding(rank_lines, ONE_MATCH).encode_ordinary(text[blank.start() : end]))
+        at = end
+    parts += map(encoding(rank_lines).encode_ordinary, pieces(text[at:]))
+    return np.concatenate([np.asarray(part, "<u4") for part in parts])
 
 
 def read_ranks(path: str) -> bytes:
@@ -79,8 +91,7 @@ def encode_documents(
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        coder = encoding(ranks.value)
-        return pd.Series([encode(coder, t if isinstance(t, str) else "").astype("i4") for t in texts])
+        return pd.Series([encode(ranks.value, t if isinstance(t, str) else "").astype("i4") for t in texts])
 
     return docs.select(F.col(id_col), ids.asNondeterministic()(F.col(text_col)).alias("ids"))
 
@@ -114,7 +125,7 @@ def token_digests(
         coder = encoding(ranks.value)
         rows = []
         for text in texts:
-            ids = encode(coder, text if isinstance(text, str) else "")
+            ids = encode(ranks.value, text if isinstance(text, str) else "")
             decoded = coder.decode_bytes(ids.tolist())
             row = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest())
             rows.append((*row, ids.astype("i4")) if keep_ids else row)

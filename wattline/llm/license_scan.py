@@ -40,7 +40,8 @@ LEAST_COSINE = 0.6
 
 def tokens(text: Column) -> Column:
     """Lower-case words and version numbers; every word counts once more with its neighbour."""
-    single = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
+    # The possessive group runs as a loop; a plain one recurses for each part of a very long word.
+    single = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*+"), F.lit(0))
     pairs = F.zip_with(single, F.slice(single, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
     return F.concat(single, pairs)
 
