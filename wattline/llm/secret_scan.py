@@ -8,7 +8,9 @@ its findings, and joins them back to every row that carries the blob.
 
 Patterns run in Spark's own regular-expression functions.  Those return the
 matched strings but not where they lie, so offsets are summed up from the
-lengths of the matches and of the text between them.
+lengths of the matches and of the text between them.  The sums run over short
+blocks of matches first and then over the blocks, because Spark copies an array
+each time it grows by an element: a list of a million checksums stays affordable.
 """
 
 from __future__ import annotations
@@ -50,6 +52,12 @@ EXTRA_RULES = (
     Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1, "-----BEGIN "),
 )
 RULES = BASE_RULES + EXTRA_RULES
+SPANS = "array<struct<start:int,ord:int,end:int,kind:string>>"
+BLOCK = 128
+
+
+def no_spans() -> Column:
+    return F.array().cast(SPANS)
 
 
 def spans_of(text: Column, rule: Rule) -> Column:
@@ -63,10 +71,7 @@ def spans_of(text: Column, rule: Rule) -> Column:
         lambda gap, m: F.struct(gap.alias("gap"), m["w"].alias("w"), m["g"].alias("g")),
     )
     ordinal = F.lit(RULES.index(rule))
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<start:int,ord:int,end:int,kind:string>>").alias("spans"),
-    )
+    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + piece["gap"]
@@ -77,8 +82,30 @@ def spans_of(text: Column, rule: Rule) -> Column:
         found = F.when(piece["g"] >= rule.least, F.array_append(state["spans"], span))
         return F.struct(end.alias("at"), F.coalesce(found, state["spans"]).alias("spans"))
 
-    found = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.cue), found).otherwise(start["spans"])
+    def in_blocks(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, BLOCK), start, step))
+
+    def joined(blocks: Column) -> Column:
+        offsets = F.aggregate(
+            blocks,
+            F.array(F.lit(0)),
+            lambda sums, block: F.array_append(sums, F.element_at(sums, -1) + block["at"]),
+        )
+        return F.flatten(F.zip_with(blocks, F.slice(offsets, F.lit(1), F.size(blocks)), moved))
+
+    def moved(block: Column, offset: Column) -> Column:
+        return F.transform(
+            block["spans"],
+            lambda s: F.struct(
+                (s["start"] + offset).alias("start"), s["ord"].alias("ord"), (s["end"] + offset).alias("end"), s["kind"].alias("kind")
+            ),
+        )
+
+    # A one-element array binds a value to a name, so that it is computed once.
+    blocks = F.transform(F.array(lengths), in_blocks)
+    found = F.flatten(F.transform(blocks, joined))
+    return F.when(text.rlike(rule.cue), found).otherwise(no_spans())
 
 
 def scan(blobs: DataFrame) -> DataFrame:
@@ -144,9 +171,8 @@ def find_secrets(
     ledger = ledger or work_folder(docs.sparkSession, "secret-ledger")
     findings = update_ledger(docs, ledger, text_col)
     rows = docs.select(F.col(id_col), blob_of(F.col(text_col)).alias("blob"))
-    none = F.array().cast("array<struct<start:int,ord:int,end:int,kind:string>>")
     return rows.join(findings, "blob", "left").select(
-        id_col, F.coalesce("spans", none).alias("spans")
+        id_col, F.coalesce("spans", no_spans()).alias("spans")
     )
 
 
