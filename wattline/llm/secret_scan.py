@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wattline.llm.texts import read_table
 from wattline.session import work_folder
 
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 
 
 class Rule(NamedTuple):
@@ -48,8 +48,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20, "AKIA"),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24, r"[0-9a-f]{24}"),
 )
+# What may stand between the lines of a key: blanks, and the marks of quotes, comments and diffs.
+BETWEEN = r"""(?:[\s"'`,;:>|#*+]|\\++[nrt]?|//|-(?!----))*+"""
+# A key runs to its END line.  Where that is missing it has headers, long base64 lines
+# and a shorter last one, which is padded or has its line to itself.
+KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{BETWEEN}[A-Z][A-Za-z]*+-[A-Z][A-Za-z]*+: [^\r\n\\]*+)*+"
+    rf"(?:{BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    rf"(?:(?<=[A-Za-z0-9+/]{{16}}){BETWEEN}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t]*+(?:[\r\n\"'\\]|\z))))?+)"
+)
 EXTRA_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1, "-----BEGIN "),
+    Rule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BODY, 0, 1, "-----BEGIN "),
 )
 RULES = BASE_RULES + EXTRA_RULES
 SPANS = "array<struct<start:int,ord:int,end:int,kind:string>>"
