@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from wattline.llm.mixing import domain_of, draw_documents, mixing_rates
+from wattline.llm.mixing import domain_of, draw_documents, fit_steps, mixing_rates, replay
 
 VOCABULARY = {"good": "river mountain valley forest", "poor": "click buy cheap now", "toxic": "rude nasty vile mean"}
 
@@ -38,6 +39,18 @@ def test_expected_tokens_meet_the_targets(spark, documents, corpus):
     assert [r["rate"] for r in rows if r["doc"]["doc_id"] in (900, 901)] == [1.0, 1.0]
 
 
+def test_many_domains_with_unsure_posteriors(spark):
+    names = list("abcdefgh")
+    p = np.random.default_rng(1).dirichlet([3.0] * 8, 400)
+    table = spark.createDataFrame([(100.0, row.tolist()) for row in p], "tokens double, p array<double>")
+    shares = lambda steps: replay(p, steps) @ p / (replay(p, steps) @ p).sum()
+    targets = dict(zip(names, [0.16, 0.12, 0.12, 0.12, 0.12, 0.12, 0.12, 0.12]))
+    assert np.allclose(shares(fit_steps(table, names, targets)), list(targets.values()), atol=0.005)
+    with pytest.warns(UserWarning, match="misses its targets"):
+        steps = fit_steps(table, names, {"a": 1.0})
+    assert replay(p, steps).any()
+
+
 def test_the_wanted_domain_is_kept(spark, documents, corpus):
     table = documents([(i, t) for i, t, _ in corpus])
     drawn = draw_documents(table, labels_of(spark, corpus))

@@ -14,6 +14,7 @@ never leave the tasks.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -95,27 +96,34 @@ def replay(p: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     return rates
 
 
-def totals(table: DataFrame, steps: list[np.ndarray], size: int) -> np.ndarray:
-    """Per domain: expected tokens, and the curvature over rates that can still fall."""
+def totals(table: DataFrame, steps: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens per domain, and the curvature matrix over rates that can still fall."""
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, size))
+        total = np.zeros((1 + size, size))
         for batch in batches:
             if len(batch):
                 p, tokens = np.vstack(batch["p"].to_numpy()), batch["tokens"].to_numpy()
                 rates = replay(p, steps)
-                total += (rates * tokens) @ p, (tokens * (rates > 0)) @ p**2
-        yield pd.DataFrame({"domain": range(size), "tokens": total[0], "curvature": total[1]})
+                total[0] += (rates * tokens) @ p
+                total[1:] += (p.T * (tokens * (rates > 0))) @ p
+        yield pd.DataFrame({"cell": range(total.size), "value": total.ravel()})
 
     sums = (
         table.select("tokens", "p")
-        .mapInPandas(per_task, "domain int, tokens double, curvature double")
-        .groupBy("domain")
-        .agg(F.sum("tokens"), F.sum("curvature"))
-        .orderBy("domain")
+        .mapInPandas(per_task, "cell int, value double")
+        .groupBy("cell")
+        .agg(F.sum("value"))
+        .orderBy("cell")
         .collect()
     )
-    return np.array([r[1:] for r in sums]).reshape(-1, 2).T
+    cells = np.array([r[1] for r in sums] or np.zeros((1 + size) * size)).reshape(1 + size, size)
+    return cells[0], cells[1:]
+
+
+def inverse(curvature: np.ndarray) -> np.ndarray:
+    """The inverse of a curvature matrix, over the directions in which its domains differ."""
+    return np.linalg.pinv(curvature, rcond=1e-9, hermitian=True)
 
 
 def fit_steps(table: DataFrame, names: list[str], targets: Mapping[str, float]) -> list[np.ndarray]:
@@ -124,26 +132,36 @@ def fit_steps(table: DataFrame, names: list[str], targets: Mapping[str, float])
     The targets share out the volume of the best-supplied mix: as many tokens as
     there are if no domain had to be repeated, so documents of a domain that is
     wanted in full keep a rate near one.  Changes are weighed by tokens, so the
-    length of a document has no say in its rate, and each domain is scaled by its
-    own curvature.
+    length of a document has no say in its rate.  Residuals are scaled by the inverse
+    curvature matrix, whose largest eigenvalue is then one, so a full step does not
+    overshoot.  Rates that are zero can rise again, which the curvature of the others
+    does not foresee; once that moves the sums away from the targets, steps follow the
+    curvature over all documents.  Targets that are not met are reported by a warning.
     """
     steps: list[np.ndarray] = []
     size = max(1, len(names))
-    for _ in range(MAX_STEPS):
-        sums = totals(table, steps, size)
-        if not sums.size or not sums[1].any():
-            break
-        have, curvature = sums
+    careful, before = False, np.inf
+    while True:
+        have, curvature = totals(table, steps, size)
         if not steps:
+            if not curvature.any():
+                return steps
+            whole = curvature
             share = np.array([targets.get(name, 0.0) for name in names] or [1.0])
             share = share / share.sum() if share.any() else have / have.sum()
             main = int(np.argmax(share))
             want = share * have[main] / share[main]
         residual = have - want
         if np.abs(residual).max() <= TOLERANCE * want.sum():
-            break
-        steps.append(residual / np.maximum(curvature, 1e-9) / 1.5)
-    return steps
+            return steps
+        if len(steps) == MAX_STEPS:
+            reached = {name: round(float(part), 4) for name, part in zip(names, have / max(have.sum(), 1e-9))}
+            warnings.warn(f"The mix misses its targets after {MAX_STEPS} steps; shares reached: {reached}", stacklevel=2)
+            return steps
+        error = float(residual @ inverse(whole) @ residual)
+        careful = careful or error > before
+        before = error
+        steps.append(inverse(whole if careful else curvature) @ residual)
 
 
 def mixing_rates(
