@@ -1,22 +1,13 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1`` (and ``odd``, a small copy with nulls and repeated keys).
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

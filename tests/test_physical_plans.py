@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from data_folders import data_root
 from wattline.operators.core import top_k
 from wattline.plans.dimensions import plant_operators_from
 from wattline.plans.feeds import build_offers

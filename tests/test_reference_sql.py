@@ -6,11 +6,11 @@ import os
 
 import pytest
 
+from data_folders import data_root
 from oracle import assert_same_rows, duck_rows
 from wattline.catalog import QUERIES
 from wattline.plans.reference_sql import REFERENCE_SQL
 
-from conftest import data_root
 
 FOLDERS = ("sf0.01", "odd")
 
