@@ -40,6 +40,7 @@ QUERIES: dict[str, Query] = {
     "registry_key_conflicts": dimensions.run_registry_key_conflicts,
     "plant_master_conflicts": dimensions.run_plant_master_conflicts,
     "plant_name_collisions": dimensions.run_plant_name_collisions,
+    "suggest_plant_operators": dimensions.run_suggest_plant_operators,
     "spot_period_summary": spot.run_spot_period_summary,
     "spot_daily_stats": spot.run_spot_daily_stats,
     "spot_daily_labels": spot.run_spot_daily_labels,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattline.functions.names import name_key
 from wattline.functions.parsing import calendar_date, strip_text
 from wattline.operators.core import attach_dimension, keep_first, materialize
+from wattline.operators.nearest_names import nearest_names
 from wattline.sources.tables import read_landed
 
 
@@ -168,6 +169,24 @@ def plant_name_collisions(plant_operators: DataFrame, operator_map: DataFrame) -
     )
 
 
+def suggest_plant_operators(plant_operators: DataFrame, operator_map: DataFrame, k: int = 5) -> DataFrame:
+    """For each plant without an operator, the ``k`` registry names closest to its lookup key.
+
+    The proposals are for review, before a name alias or an operator override is added;
+    nothing is assigned.  Registry rows without a name or an operator propose nothing.
+    """
+    open_plants = plant_operators.where("operator IS NULL AND lookup_key IS NOT NULL").select(
+        "plant_code", "unit_name", "lookup_key"
+    )
+    known = operator_map.where("name_key IS NOT NULL AND operator IS NOT NULL").select("name_key", "operator")
+    close = nearest_names(open_plants.select("lookup_key"), known.select("name_key"), k)
+    return (
+        open_plants.join(close.withColumnsRenamed({"wanted": "lookup_key", "name": "name_key"}), "lookup_key")
+        .join(known, "name_key")
+        .select("plant_code", "position", "unit_name", "lookup_key", "name_key", "operator", "distance")
+    )
+
+
 # ------------------------------------------------ readers over a data folder
 
 
@@ -220,3 +239,9 @@ def run_plant_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return plant_name_collisions(
         plant_operators_from(spark, data_dir), operator_map_from(spark, data_dir)
     )
+
+
+def run_suggest_plant_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The operator map is read twice, and its keys are computed in Python.
+    operator_map = materialize(operator_map_from(spark, data_dir), "operator_map")
+    return suggest_plant_operators(plant_operators_from(spark, data_dir), operator_map)

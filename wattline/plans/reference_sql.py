@@ -169,6 +169,16 @@ RESOLVE_PLANT_OPERATORS = (
     + "SELECT plant_code, unit_name, gen_type, commissioned, lookup_key, operator FROM plant_ops"
 )
 
+# Distances are counted in bytes here, which is the same for keys in plain letters.
+SUGGEST_PLANT_OPERATORS = _with(_DIMS) + """
+SELECT p.plant_code, CAST(row_number() OVER (PARTITION BY p.plant_code
+         ORDER BY levenshtein(p.lookup_key, m.name_key), m.name_key) AS INTEGER) AS position,
+       p.unit_name, p.lookup_key, m.name_key, m.operator,
+       CAST(levenshtein(p.lookup_key, m.name_key) AS INTEGER) AS distance
+FROM plant_ops p, opmap m
+WHERE p.operator IS NULL AND p.lookup_key IS NOT NULL AND m.name_key IS NOT NULL AND m.operator IS NOT NULL
+QUALIFY position <= 5"""
+
 NORMALIZE_PLANT_NAMES = f"""
 SELECT name, {_name_key('name')} AS name_key FROM (
   SELECT unit_name AS name FROM plant_master UNION SELECT name FROM plant_registry)
@@ -605,6 +615,7 @@ REFERENCE_SQL: dict[str, str] = {
     "build_plants": BUILD_PLANTS,
     "build_operator_map": BUILD_OPERATOR_MAP,
     "resolve_plant_operators": RESOLVE_PLANT_OPERATORS,
+    "suggest_plant_operators": SUGGEST_PLANT_OPERATORS,
     "normalize_plant_names": NORMALIZE_PLANT_NAMES,
     "build_offers": BUILD_OFFERS,
     "build_generation": BUILD_GENERATION,
