@@ -124,7 +124,7 @@ def test_streams_and_upserts_share_a_folder(spark, scratch):
     assert got == rows_of(build_spot_prices(feed))
 
 
-@pytest.mark.parametrize("stop", ["write_version", "publish"])
+@pytest.mark.parametrize("stop", ["write_months", "publish"])
 def test_a_stop_during_a_merge_loses_nothing(spark, scratch, monkeypatch, stop):
     """The second of three merges stops before or after its table is written, and runs again."""
     feed = landed(spark, "spot_feed", SPOT)
@@ -149,3 +149,22 @@ def test_a_missing_version_is_an_error(spark, scratch):
     inc.state.publish(spark, scratch, 3)
     with pytest.raises(Exception):
         inc.read_state(spark, inc.SPOT, scratch)
+
+
+def test_a_merge_writes_only_the_months_it_touches(spark, scratch):
+    feed = landed(spark, "offer_feed", [
+        ("o/2024-03/run-00001.json", 0, "2024-03-01T01:00:00", "P1", "10"),
+        ("o/2024-04/run-00001.json", 0, "2024-04-01T01:00:00", "P1", "20"),
+        ("o/2024-05/run-00001.json", 0, "2024-05-01T01:00:00", "P1", "30"),
+        ("o/2024-05/run-00001.json", 1, "2024-04-30T01:00:00", "P1", "40"),
+    ])
+    for batch in sorted({r["batch"] for r in feed.collect()}):
+        inc.upsert(spark, inc.OFFERS, scratch, feed.where(feed.batch == batch))
+    table = f"{scratch}/table"
+    assert inc.state.read_manifest(spark, table, 2) == {"2024-03": 1, "2024-04": 2}
+    assert inc.state.read_manifest(spark, table, 3) == {"2024-03": 1, "2024-04": 3, "2024-05": 3}
+    assert sorted(r["price_sum"] for r in inc.read_state(spark, inc.OFFERS, scratch).collect()) == [10, 20, 30, 40]
+    assert inc.state.unused_paths(spark, scratch, "table", keep=1) == [f"{table}/v000002/month=2024-04"]
+    assert inc.state.unused_paths(spark, scratch, "table", keep=2) == []
+    inc.upsert(spark, inc.OFFERS, scratch, feed)
+    assert inc.state.read_manifest(spark, table, 4) == inc.state.read_manifest(spark, table, 3)

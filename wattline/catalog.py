@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.plans import (
+    dashboard,
     dimensions,
     feeds,
     generation_reports,
@@ -81,10 +82,12 @@ QUERIES: dict[str, Query] = {
     "operator_portfolio": market.run_operator_portfolio,
     "default_date_ranges": market.run_default_date_ranges,
     "batch_load_status": quality.run_batch_load_status,
+    "month_load_plan": quality.run_month_load_plan,
     "bad_value_report": quality.run_bad_value_report,
     "quarantine_offer_records": quality.run_quarantine_offer_records,
     "quarantine_generation_records": quality.run_quarantine_generation_records,
     "build_market_tables": publish.run_build_market_tables,
+    "publish_dashboard_reports": dashboard.run_publish_dashboard_reports,
     "export_plants_csv": publish.run_export_plants_csv,
     "export_operator_map_csv": publish.run_export_operator_map_csv,
     "workbook_round_trip": publish.run_workbook_round_trip,
@@ -93,6 +96,7 @@ QUERIES: dict[str, Query] = {
     "redispatch_impact": generation_reports.run_redispatch_impact,
     "offer_hour_coverage": feeds.run_offer_hour_coverage,
     "offer_coverage_by_plant": feeds.run_offer_coverage_by_plant,
+    "offer_price_changes": offer_reports.run_offer_price_changes,
     "operator_offer_spread": offer_reports.run_operator_offer_spread,
     "generation_reporting_gaps": generation_reports.run_generation_reporting_gaps,
     "daily_merit_order": market.run_daily_merit_order,

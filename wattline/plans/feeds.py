@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,6 +232,41 @@ def build_offers(
     return enrich_offers(offer_prices_from_partials(usable), plant_operators)
 
 
+def file_days(feed: DataFrame, time_col: str, allow_date: bool) -> DataFrame:
+    """Last date of each usable file, read from file names and times alone."""
+    times = feed.where(F.col(time_col).isNotNull()).groupBy("batch").agg(
+        F.max(parse_datetime(time_col, allow_date).cast("date")).alias("last"),
+        F.max(is_malformed_datetime(time_col, allow_date)).alias("bad"),
+    )
+    return times.where(~F.col("bad")).select("batch", "last")
+
+
+def records_in_window(
+    feed: DataFrame, time_col: str, allow_date: bool, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    """Records dated in ``[start, end]``, and those with a malformed time, which rule out their whole file."""
+    start, end = check_range(start, end)
+    day = parse_datetime(time_col, allow_date).cast("date")
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (day >= F.lit(start))
+    if end is not None:
+        inside = inside & (day <= F.lit(end))
+    return feed.where(inside | is_malformed_datetime(time_col, allow_date))
+
+
+def _window_partials(
+    feed: DataFrame, partials: Callable[[DataFrame], DataFrame], time_col: str, allow_date: bool,
+    start: DateLike, end: DateLike,
+) -> DataFrame:
+    """The stored ``partials`` of usable files over a period; a feed without any usable file is an error."""
+    records = records_in_window(feed, time_col, allow_date, start, end)
+    usable = drop_bad_batches(materialize(partials(records), "window_partials"))
+    if usable.isEmpty() and file_days(feed, time_col, allow_date).isEmpty():
+        raise NoUsableBatch("no usable file in the feed")
+    return usable
+
+
 def offers_in_window(
     offer_feed: DataFrame,
     plant_operators: DataFrame,
@@ -240,32 +276,25 @@ def offers_in_window(
 ) -> DataFrame:
     """The rows of :func:`build_offers` with a date in ``[start, end]``.
 
-    Records of other dates are dropped in the scan, before any shuffle; those with
-    a malformed time stay, because they rule out their whole file.  A missing
-    start is the end less ``lookback_days``; a missing end is the last date of
-    the usable files, for which one pass reads only file names and times.
+    A missing start is the end less ``lookback_days``; a missing end is the last date of
+    the usable files.
     """
     start, end = check_range(start, end)
     if start is None and lookback_days is not None:
+        end = end or file_days(offer_feed, "ts", False).agg(F.max("last")).first()[0]
         if end is None:
-            times = offer_feed.where(F.col("ts").isNotNull()).groupBy("batch").agg(
-                F.max(parse_datetime("ts").cast("date")).alias("last"),
-                F.max(is_malformed_datetime("ts")).alias("bad"),
-            )
-            end = times.where(~F.col("bad")).agg(F.max("last")).first()[0]
-            if end is None:
-                raise NoUsableBatch("no usable offer file")
+            raise NoUsableBatch("no usable offer file")
         start = end - dt.timedelta(days=lookback_days)
-    day = parse_datetime("ts").cast("date")
-    inside = F.lit(True)
-    if start is not None:
-        inside = inside & (day >= F.lit(start))
-    if end is not None:
-        inside = inside & (day <= F.lit(end))
-    partials = materialize(
-        offer_batch_partials(offer_feed.where(inside | is_malformed_datetime("ts"))), "offer_partials"
-    )
-    return enrich_offers(offer_prices_from_partials(drop_bad_batches(partials)), plant_operators)
+    usable = _window_partials(offer_feed, offer_batch_partials, "ts", False, start, end)
+    return enrich_offers(offer_prices_from_partials(usable), plant_operators)
+
+
+def generation_in_window(
+    generation_feed: DataFrame, plant_operators: DataFrame, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    """The rows of :func:`build_generation` with a date in ``[start, end]``."""
+    usable = _window_partials(generation_feed, generation_batch_partials, "date", True, start, end)
+    return enrich_generation(generation_sums_from_partials(usable), plant_operators)
 
 
 def offer_hour_coverage(offer_feed: DataFrame) -> DataFrame:
@@ -321,16 +350,34 @@ def audit_unmatched_plants(facts: DataFrame) -> DataFrame:
 # ------------------------------------------------ readers over a data folder
 
 
-def offers_from(spark: SparkSession, data_dir: str, plant_operators: DataFrame | None = None) -> DataFrame:
+def offers_from(
+    spark: SparkSession,
+    data_dir: str,
+    plant_operators: DataFrame | None = None,
+    start: DateLike = None,
+    end: DateLike = None,
+    report: bool = False,
+) -> DataFrame:
     ops = plant_operators if plant_operators is not None else plant_operators_from(spark, data_dir)
-    return build_offers(read_landed(spark, data_dir, "offer_feed"), ops)
+    feed = read_landed(spark, data_dir, "offer_feed")
+    if start is None and end is None:
+        return build_offers(feed, ops, report=report)
+    return offers_in_window(feed, ops, start, end)
 
 
 def generation_from(
-    spark: SparkSession, data_dir: str, plant_operators: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    plant_operators: DataFrame | None = None,
+    start: DateLike = None,
+    end: DateLike = None,
+    report: bool = False,
 ) -> DataFrame:
     ops = plant_operators if plant_operators is not None else plant_operators_from(spark, data_dir)
-    return build_generation(read_landed(spark, data_dir, "generation_feed"), ops)
+    feed = read_landed(spark, data_dir, "generation_feed")
+    if start is None and end is None:
+        return build_generation(feed, ops, report=report)
+    return generation_in_window(feed, ops, start, end)
 
 
 def run_offer_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,13 +389,13 @@ def run_offer_coverage_by_plant(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_build_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offers_from(spark, data_dir).orderBy(
+    return offers_from(spark, data_dir, report=True).orderBy(
         F.col("date").asc(), F.col("offer_price").desc_nulls_last(), F.col("plant_code").asc()
     )
 
 
 def run_build_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return generation_from(spark, data_dir).orderBy(
+    return generation_from(spark, data_dir, report=True).orderBy(
         F.col("date").asc(), F.col("actual").desc_nulls_last(), F.col("plant_code").asc()
     )
 

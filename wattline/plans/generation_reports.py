@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.parsing import month_start
-from wattline.operators.core import DateLike, filter_date_range, filter_members, member_lists, top_k
+from wattline.operators.core import (
+    DateLike,
+    filter_date_range,
+    filter_members,
+    materialize,
+    member_lists,
+    top_k,
+)
 from wattline.plans.dimensions import plant_operators_from
 from wattline.plans.feeds import (
     UNMATCHED_OPERATOR,
@@ -210,8 +217,10 @@ def gen_from(
     Dates are inclusive (default: every date), and an empty or missing list selects
     everything.  ``clean_dir`` names a folder of stored clean tables to read instead.
     """
-    gen = read_clean(spark, clean_dir, "generation") if clean_dir else generation_from(spark, data_dir)
-    return generation_in_period(gen, start, end, member_lists(operators, gen_types, unit_names))
+    members = member_lists(operators, gen_types, unit_names)
+    if clean_dir:
+        return generation_in_period(read_clean(spark, clean_dir, "generation"), start, end, members)
+    return filter_members(generation_from(spark, data_dir, start=start, end=end), members)
 
 
 def run_generation_daily_total(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
@@ -242,8 +251,12 @@ def run_generation_deviation_rows(spark: SparkSession, data_dir: str, **filters)
     return generation_deviation_rows(gen_from(spark, data_dir, **filters))
 
 
-def run_generation_facet_options(spark, data_dir, start=None, end=None, operators=None, gen_types=None):
-    return facet_options(generation_in_period(generation_from(spark, data_dir), start, end), operators, gen_types)
+def run_generation_facet_options(
+    spark, data_dir, start=None, end=None, operators=None, gen_types=None, clean_dir=None
+) -> DataFrame:
+    # The choices are read three times, once per level.
+    period = materialize(gen_from(spark, data_dir, start, end, clean_dir=clean_dir), "period_generation")
+    return facet_options(period, operators, gen_types)
 
 
 def run_generation_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,9 +160,11 @@ def default_date_ranges(spot: DataFrame, offers: DataFrame, gen: DataFrame) -> D
 # ------------------------------------------------ readers over a data folder
 
 
-def _both_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Offers, generation and the plant dimension; the two fact builds run as
-    concurrent Spark jobs.
+def _both_facts(
+    spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Offers and generation of the period and the plant dimension; the two fact
+    builds run as concurrent Spark jobs.
 
     Each build stores its per-batch partials eagerly; submitting both from two
     driver threads lets their stages share the executors instead of running
@@ -170,25 +172,25 @@ def _both_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     """
     ops = plant_operators_from(spark, data_dir)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        offers = pool.submit(offers_from, spark, data_dir, ops)
-        gen = pool.submit(generation_from, spark, data_dir, ops)
+        offers = pool.submit(offers_from, spark, data_dir, ops, start, end)
+        gen = pool.submit(generation_from, spark, data_dir, ops, start, end)
         return offers.result(), gen.result(), ops
 
 
 def run_offer_vs_spot_daily(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
     spot = filter_date_range(spot_prices_from(spark, data_dir), start, end)
-    offers = filter_date_range(offers_from(spark, data_dir), start, end)
+    offers = offers_from(spark, data_dir, start=start, end=end)
     return offer_vs_spot_daily(spot, offers)
 
 
 def run_generation_weighted_offer(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    offers, gen, _ = _both_facts(spark, data_dir)
-    return generation_weighted_offer(filter_date_range(offers, start, end), filter_date_range(gen, start, end))
+    offers, gen, _ = _both_facts(spark, data_dir, start, end)
+    return generation_weighted_offer(offers, gen)
 
 
 def run_daily_merit_order(spark, data_dir, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    offers, gen, _ = _both_facts(spark, data_dir)
-    return daily_merit_order(filter_date_range(offers, start, end), filter_date_range(gen, start, end))
+    offers, gen, _ = _both_facts(spark, data_dir, start, end)
+    return daily_merit_order(offers, gen)
 
 
 def run_operator_spot_value_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

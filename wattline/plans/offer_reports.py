@@ -34,7 +34,7 @@ from wattline.operators.core import (
     top_k,
 )
 from wattline.plans.dimensions import plant_operators_from
-from wattline.plans.feeds import offers_from, offers_in_window
+from wattline.plans.feeds import offer_hour_coverage, offers_from, offers_in_window
 from wattline.sources.tables import read_clean, read_landed
 
 OFFER_LOOKBACK_DAYS = 180  # default offer period: the last date and the 180 before it
@@ -200,6 +200,24 @@ def operator_offer_spread(offers: DataFrame) -> DataFrame:
     return daily.select("date", "operator", "min_price", "max_price", spread, "plants")
 
 
+def offer_price_changes(offers: DataFrame, share: float = 0.2) -> DataFrame:
+    """Plant-days whose price moved by more than ``share`` against the plant's last priced day.
+
+    ``change`` is relative to that price, and null where it was 0.  Days without a price are
+    passed over.  A plant's days are calendar-bounded, so the window stays small.
+    """
+    by_day = Window.partitionBy("plant_code").orderBy("date")
+    priced = offers.dropna(subset=["plant_code", "offer_price"]).select(
+        "plant_code",
+        "date",
+        "offer_price",
+        F.lag("date").over(by_day).alias("previous_date"),
+        F.lag("offer_price").over(by_day).alias("previous_price"),
+    )
+    moved, before = F.col("offer_price") - F.col("previous_price"), F.abs("previous_price")
+    return priced.where(F.abs(moved) > share * before).withColumn("change", F.when(before != 0, moved / before))
+
+
 # ------------------------------------------------ readers over a data folder
 
 
@@ -291,4 +309,8 @@ def run_approx_offer_fences(spark: SparkSession, data_dir: str, **filters) -> Da
 def run_operator_offer_spread(
     spark: SparkSession, data_dir: str, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
-    return operator_offer_spread(filter_date_range(offers_from(spark, data_dir), start, end))
+    return operator_offer_spread(offers_from(spark, data_dir, start=start, end=end))
+
+
+def run_offer_price_changes(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
+    return offer_price_changes(offer_hour_coverage(read_landed(spark, data_dir, "offer_feed")), share)

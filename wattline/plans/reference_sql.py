@@ -550,8 +550,8 @@ FROM d"""
 
 _MONTH_OF_BATCH = "CAST(strptime(regexp_extract(batch, '/([0-9]{4}-[0-9]{2})/', 1) || '-01', '%Y-%m-%d') AS DATE)"
 
-BATCH_LOAD_STATUS = f"""
-WITH recs AS (
+_FILE_STATUS = f"""
+recs AS (
   SELECT 'spot' AS feed, batch, seq,
          MAX(CASE WHEN ts IS NOT NULL AND {_ts('ts')} IS NULL THEN 1 ELSE 0 END) AS bad
   FROM spot_feed GROUP BY batch, seq
@@ -563,14 +563,34 @@ WITH recs AS (
          MAX(CASE WHEN date IS NOT NULL AND {_ts('date', True)} IS NULL THEN 1 ELSE 0 END)
   FROM generation_feed GROUP BY batch, seq),
 st AS (SELECT feed, batch, {_MONTH_OF_BATCH} AS month, COUNT(*) AS records, CAST(SUM(bad) AS BIGINT) AS bad_times
-       FROM recs GROUP BY feed, batch),
+       FROM recs GROUP BY feed, batch)"""
+
+BATCH_LOAD_STATUS = _with(_FILE_STATUS, """
 cal AS (SELECT feed, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
-        FROM st GROUP BY feed)
+        FROM st GROUP BY feed)""") + """
 SELECT feed, batch, month, records, bad_times, bad_times = 0 AS usable FROM st
 UNION ALL
 SELECT feed, NULL, month, 0, 0, false FROM cal
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.feed = cal.feed AND st.month = cal.month)"""
 
+MONTH_LOAD_PLAN = _with(_FILE_STATUS, """
+loads AS (
+  SELECT feed, CAST(unnest(generate_series(first_load, (SELECT max(month) FROM st), INTERVAL 1 MONTH)) AS DATE) AS first_day
+  FROM (VALUES ('spot', DATE '2020-01-01'), ('offers', DATE '2024-01-01'), ('generation', DATE '2020-01-01')) f(feed, first_load))""") + """
+SELECT feed, first_day, last_day(first_day) AS last_day, COUNT(batch) AS files,
+       COUNT(*) FILTER (bad_times > 0) AS unusable, CAST(COALESCE(SUM(records), 0) AS BIGINT) AS records,
+       COUNT(batch) = 0 OR COUNT(*) FILTER (bad_times > 0) > 0 AS fetch
+FROM loads LEFT JOIN (SELECT feed, month AS first_day, batch, records, bad_times FROM st) USING (feed, first_day)
+GROUP BY feed, first_day"""
+
+OFFER_PRICE_CHANGES = _OFFER_WITH + """
+SELECT plant_code, date, offer_price, previous_date, previous_price,
+       CASE WHEN previous_price <> 0 THEN (offer_price - previous_price) / abs(previous_price) END AS change
+FROM (SELECT plant_code, date, offer_price, lag(date) OVER w AS previous_date, lag(offer_price) OVER w AS previous_price
+      FROM offers WHERE plant_code IS NOT NULL AND offer_price IS NOT NULL
+      WINDOW w AS (PARTITION BY plant_code ORDER BY date))
+WHERE abs(offer_price - previous_price) > 0.2 * abs(previous_price)"""
+
 EXPORT_PLANTS_CSV = _with(_DIMS) + """
 SELECT NULLIF(plant_code, '') AS plant_code, NULLIF(unit_name, '') AS unit_name,
        NULLIF(gen_type, '') AS gen_type, commissioned FROM plants"""
@@ -669,6 +689,8 @@ REFERENCE_SQL: dict[str, str] = {
     "operator_offer_spread": OPERATOR_OFFER_SPREAD,
     "spot_daily_labels": SPOT_DAILY_LABELS,
     "batch_load_status": BATCH_LOAD_STATUS,
+    "month_load_plan": MONTH_LOAD_PLAN,
+    "offer_price_changes": OFFER_PRICE_CHANGES,
     "export_plants_csv": EXPORT_PLANTS_CSV,
     "export_operator_map_csv": EXPORT_OPERATOR_MAP_CSV,
     "workbook_round_trip": WORKBOOK_ROUND_TRIP,

@@ -8,6 +8,7 @@ ties), or from yearly workbooks by keeping the first valid cell.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,10 +31,13 @@ from wattline.operators.core import (
     exact_percentiles,
     filter_date_range,
     keep_first,
+    materialize,
     unpivot_columns,
 )
 from wattline.sources.tables import HOUR_COLUMNS, read_landed
 
+log = logging.getLogger(__name__)
+
 SPOT_VARIABLE = "PB_Nal"  # the national spot price series
 
 
@@ -385,7 +389,16 @@ def run_merge_spot_sources(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(path)
 
 
+def report_spot_files(spot_feed: DataFrame) -> DataFrame:
+    """The records of each landed file, stored as a work table, with their totals in the log."""
+    files = materialize(spot_feed.groupBy("batch").agg(F.count_distinct("seq").alias("records")), "spot_files")
+    totals = files.agg(F.count("*").alias("files"), F.sum("records").alias("records")).first()
+    log.info("spot feed: %d files, %d records", totals["files"], totals["records"] or 0)
+    return files
+
+
 def run_build_spot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    report_spot_files(read_landed(spark, data_dir, "spot_feed"))
     return spot_prices_from(spark, data_dir).orderBy("date", "hour")
 
 

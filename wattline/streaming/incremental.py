@@ -7,7 +7,8 @@ Two entry styles share the same merges:
   with Structured Streaming and apply the same merge to every micro-batch
   through ``foreachBatch``.
 
-State per feed, always written as a new version (see :mod:`.state`):
+State per feed, of which a merge writes the months that it touches as a new version
+(see :mod:`.state`):
 
 * spot: the winning record per market hour (rank, batch, seq, version, value).
   Keeping the winner instead of the price is what lets a later version
@@ -90,22 +91,19 @@ LEDGER = StructType([StructField("batch", StringType())])
 # ----------------------------------------------------------------- merges
 
 
-def merge_spot(current: DataFrame, records: DataFrame) -> DataFrame:
-    """New spot state: the best record per hour among the current winners and new records."""
-    candidates = current.unionByName(spot_records(records).select(*SPOT_STATE.fieldNames()))
-    return settled_records(candidates).select(*SPOT_STATE.fieldNames())
+def merge_spot(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """New spot state: the best record per hour among the current and the new winners."""
+    return settled_records(current.unionByName(winners))
 
 
-def merge_sums(current: DataFrame, ledger: DataFrame, partials: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New plant-day sums and ledger after adding the batches not merged before."""
-    fresh = drop_bad_batches(partials).join(ledger, "batch", "left_anti")
+def merge_sums(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """New plant-day sums after adding those of batches not merged before."""
     keys = ("date", "plant_code")
-    grouped = (
-        current.unionByName(fresh.select(*current.columns))
+    return (
+        current.unionByName(fresh)
         .groupBy(*keys)
         .agg(*[F.sum(c).alias(c) for c in current.columns if c not in keys])
     )
-    return grouped, ledger.unionByName(partials.select("batch").distinct()).distinct()
 
 
 # ----------------------------------------------------- tables from state
@@ -128,17 +126,18 @@ def generation_table(current: DataFrame, plant_operators: DataFrame) -> DataFram
 
 @dataclass(frozen=True)
 class Feed:
-    """One feed's incremental state: the landed table it reads, the state schema,
-    and, for state made of sums, the aggregate per batch that is merged into it."""
+    """One feed's incremental state: the landed table it reads, the state schema, the column
+    that dates a row, and, for state made of sums, the aggregate per batch that is merged into it."""
 
     name: str
     schema: StructType
+    day: str
     partials: Callable[[DataFrame], DataFrame] | None = None
 
 
-SPOT = Feed("spot_feed", SPOT_STATE)
-OFFERS = Feed("offer_feed", OFFER_STATE, offer_batch_partials)
-GENERATION = Feed("generation_feed", GENERATION_STATE, generation_batch_partials)
+SPOT = Feed("spot_feed", SPOT_STATE, "market_ts")
+OFFERS = Feed("offer_feed", OFFER_STATE, "date", offer_batch_partials)
+GENERATION = Feed("generation_feed", GENERATION_STATE, "date", generation_batch_partials)
 
 
 def _log_skipped(what: str, files: DataFrame) -> None:
@@ -158,29 +157,37 @@ def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) ->
     batches that their ledger lists.  A restarted stream or upsert may therefore
     repeat its last step.
 
-    Offers and generation are summed up per batch and plant-day first and stored,
-    so the merge, the ledger and the report of skipped files read the new records
-    once.
+    New records are summed up per batch and plant-day, or settled per hour, and
+    stored first, so they are read once.  Only the months that they belong to are then read
+    from the state and written again.
     """
     latest = state.latest_version(spark, folder)
     version = latest + 1
-    current = state.read_version(spark, f"{folder}/table", latest, feed.schema)
+    columns = feed.schema.fieldNames()
     if feed.partials is None:
-        state.write_version(merge_spot(current, records), f"{folder}/table", version)
+        fresh = materialize(settled_records(spot_records(records)).select(*columns), f"{feed.name}-winners")
     else:
         partials = materialize(feed.partials(records), f"{feed.name}-partials")
         _log_skipped("malformed times", partials.where("bad > 0").select("batch").distinct())
         ledger = state.read_version(spark, f"{folder}/ledger", latest, LEDGER)
-        table, ledger = merge_sums(current, ledger, partials)
-        state.write_version(table, f"{folder}/table", version)
-        state.write_version(ledger, f"{folder}/ledger", version)
+        fresh = drop_bad_batches(partials).join(ledger, "batch", "left_anti").select(*columns)
+        merged = ledger.unionByName(partials.select("batch").distinct()).distinct()
+        state.write_version(merged, f"{folder}/ledger", version)
+    month = F.date_format(feed.day, "yyyy-MM")
+    touched = sorted(row[0] for row in fresh.select(month).distinct().collect())
+    manifest = state.read_manifest(spark, f"{folder}/table", latest)
+    stored = {m: manifest[m] for m in touched if m in manifest}
+    current = state.read_months(spark, f"{folder}/table", stored, feed.schema)
+    table = (merge_spot if feed.partials is None else merge_sums)(current, fresh)
+    state.write_months(table.withColumn(state.MONTH, month), f"{folder}/table", version, manifest, touched)
     state.publish(spark, folder, version)
     return version
 
 
 def read_state(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The latest published state of a feed."""
-    return state.read_version(spark, f"{folder}/table", state.latest_version(spark, folder), feed.schema)
+    manifest = state.read_manifest(spark, f"{folder}/table", state.latest_version(spark, folder))
+    return state.read_months(spark, f"{folder}/table", manifest, feed.schema)
 
 
 # ----------------------------------------------------------------- streams
