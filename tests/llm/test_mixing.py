@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from wattline.llm.mixing import domain_of, draw_documents, fit_steps, mixing_rates, replay
+from wattline.llm.mixing import domain_of, domain_posteriors, draw_documents, fit_shifts, mixing_rates, projected_rates, target_shares
 
 VOCABULARY = {"good": "river mountain valley forest", "poor": "click buy cheap now", "toxic": "rude nasty vile mean"}
 
@@ -43,12 +43,13 @@ def test_many_domains_with_unsure_posteriors(spark):
     names = list("abcdefgh")
     p = np.random.default_rng(1).dirichlet([3.0] * 8, 400)
     table = spark.createDataFrame([(100.0, row.tolist()) for row in p], "tokens double, p array<double>")
-    shares = lambda steps: replay(p, steps) @ p / (replay(p, steps) @ p).sum()
     targets = dict(zip(names, [0.16, 0.12, 0.12, 0.12, 0.12, 0.12, 0.12, 0.12]))
-    assert np.allclose(shares(fit_steps(table, names, targets)), list(targets.values()), atol=0.005)
+    wanted = target_shares(names, targets)
+    shares = lambda shift: projected_rates(p, shift, wanted) @ p / (projected_rates(p, shift, wanted) @ p).sum()
+    assert np.allclose(shares(fit_shifts(table, names, targets)), list(targets.values()), atol=0.005)
     with pytest.warns(UserWarning, match="misses its targets"):
-        steps = fit_steps(table, names, {"a": 1.0})
-    assert replay(p, steps).any()
+        shift = fit_shifts(table, names, {"a": 1.0})
+    assert projected_rates(p, shift).any()
 
 
 def test_the_wanted_domain_is_kept(spark, documents, corpus):
@@ -59,6 +60,16 @@ def test_the_wanted_domain_is_kept(spark, documents, corpus):
     assert {i for i, _, n in corpus if n == "good"} <= ids and len(ids) < len(corpus) - 100
 
 
+def test_the_draw_meets_the_targets(spark, documents, corpus):
+    """Tokens of the drawn documents, by the classifier's own view of them."""
+    table, labels = documents([(i, t) for i, t, _ in corpus]), labels_of(spark, corpus)
+    targets = {"good": 0.8, "poor": 0.15, "toxic": 0.05}
+    scored, names = domain_posteriors(table, labels)
+    known = {r["doc"]["doc_id"]: r["tokens"] * np.array(r["p"]) for r in scored.collect()}
+    drawn = sum(known[r["doc_id"]] for r in draw_documents(table, labels, targets).collect())
+    assert dict(zip(names, drawn / drawn.sum())) == pytest.approx(targets, abs=0.02)
+
+
 def test_without_labels_or_rows(spark, documents, corpus):
     none = labels_of(spark, corpus).limit(0)
     assert {r["rate"] for r in mixing_rates(documents([(1, "a b"), (2, None)]), none).collect()} == {1.0}

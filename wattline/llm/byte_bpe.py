@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.texts import read_table
+from wattline.llm.texts import read_table, text_function
 
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -117,22 +117,16 @@ def token_digests(
 ) -> DataFrame:
     """Token count, digests of the ids and of the decoded bytes, and on demand the ids."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
     # Encoding and decoding share one function, so ids need not travel in between.
-    @F.pandas_udf(schema + (", ids array<int>" if keep_ids else ""))
-    def digests(texts: pd.Series) -> pd.DataFrame:
-        coder = encoding(ranks.value)
-        rows = []
-        for text in texts:
-            ids = encode(ranks.value, text if isinstance(text, str) else "")
-            decoded = coder.decode_bytes(ids.tolist())
-            row = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest())
-            rows.append((*row, ids.astype("i4")) if keep_ids else row)
-        names = [part.split()[0] for part in schema.split(", ")]
-        return pd.DataFrame(rows, columns=names + ["ids"] * keep_ids)
-
-    coded = docs.select(F.col(id_col), digests.asNondeterministic()(F.col(text_col)).alias("coded"))
+    def digests(text: str) -> tuple:
+        ids = encode(ranks.value, text)
+        decoded = encoding(ranks.value).decode_bytes(ids.tolist())
+        found = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest())
+        return (*found, ids.astype("i4")) if keep_ids else found
+
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if keep_ids else "")
+    coded = docs.select(F.col(id_col), text_function(digests, schema)(F.col(text_col)).alias("coded"))
     return coded.select(id_col, "coded.*")
 
 

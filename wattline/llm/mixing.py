@@ -4,12 +4,13 @@ A classifier fitted on a small labelled table gives every document a probability
 for each domain, so a document counts towards several domains at once.  The
 expected tokens of a domain are the sum of rate x tokens x probability over all
 documents.  Projected-gradient least squares moves the rates, all one at first
-and never negative, until those sums match the targets.
+and never negative, until those sums match the targets.  Documents that belong mainly to the
+most wanted domain never fall below one, so none of them is lost; the other rates make up for it.
 
-A gradient step needs only the residual of each domain, a handful of numbers.
-Each iteration is one pass over the stored probabilities that replays the
-residuals so far and returns one sum per domain and task; the rates themselves
-never leave the tasks.
+A gradient step needs only the residual of each domain, a handful of numbers, and so does
+the sum of all steps so far.  Each iteration is one pass over the stored probabilities that
+works out the rates from that sum and returns one total per domain and task; the rates
+themselves never leave the tasks.
 """
 
 from __future__ import annotations
@@ -88,25 +89,35 @@ def domain_posteriors(
     return scored.select("doc", tokens, vector_to_array("probability").alias("p")), names
 
 
-def replay(p: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after some projected steps, for rows of domain probabilities."""
-    rates = np.ones(len(p))
-    for step in steps:
-        np.maximum(rates - p @ step, 0.0, out=rates)
-    return rates
+def target_shares(names: list[str], targets: Mapping[str, float]) -> np.ndarray | None:
+    """The wanted token share of each domain; none if no domain has a target."""
+    share = np.array([targets.get(name, 0.0) for name in names])
+    return share / share.sum() if share.any() else None
 
 
-def totals(table: DataFrame, steps: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Expected tokens per domain, and the curvature matrix over rates that can still fall."""
+def least_rates(p: np.ndarray, share: np.ndarray | None) -> np.ndarray:
+    """One for documents that belong mainly to the most wanted domain, zero for others."""
+    return np.zeros(len(p)) if share is None else (p[:, np.argmax(share)] >= 0.5).astype(float)
+
+
+def projected_rates(p: np.ndarray, shift: np.ndarray, share: np.ndarray | None = None) -> np.ndarray:
+    """Rates for rows of domain probabilities: one, moved along the gradient of each domain's
+    tokens by its ``shift``, and projected onto the least rates."""
+    return np.maximum(1 - p @ shift, least_rates(p, share))
+
+
+def totals(table: DataFrame, shift: np.ndarray, share: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens per domain, and how they respond to the shifts: the curvature over free rates."""
+    size = len(shift)
 
     def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((1 + size, size))
         for batch in batches:
             if len(batch):
                 p, tokens = np.vstack(batch["p"].to_numpy()), batch["tokens"].to_numpy()
-                rates = replay(p, steps)
-                total[0] += (rates * tokens) @ p
-                total[1:] += (p.T * (tokens * (rates > 0))) @ p
+                total[0] += (projected_rates(p, shift, share) * tokens) @ p
+                free = 1 - p @ shift >= least_rates(p, share)
+                total[1:] += (p.T * (tokens * free)) @ p
         yield pd.DataFrame({"cell": range(total.size), "value": total.ravel()})
 
     sums = (
@@ -126,42 +137,41 @@ def inverse(curvature: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(curvature, rcond=1e-9, hermitian=True)
 
 
-def fit_steps(table: DataFrame, names: list[str], targets: Mapping[str, float]) -> list[np.ndarray]:
-    """The projected-gradient steps that lead to the target token totals.
+def fit_shifts(table: DataFrame, names: list[str], targets: Mapping[str, float]) -> np.ndarray:
+    """The shifts of :func:`projected_rates` that bring the token totals to their targets.
 
     The targets share out the volume of the best-supplied mix: as many tokens as
     there are if no domain had to be repeated, so documents of a domain that is
     wanted in full keep a rate near one.  Changes are weighed by tokens, so the
-    length of a document has no say in its rate.  Residuals are scaled by the inverse
-    curvature matrix, whose largest eigenvalue is then one, so a full step does not
-    overshoot.  Rates that are zero can rise again, which the curvature of the others
-    does not foresee; once that moves the sums away from the targets, steps follow the
-    curvature over all documents.  Targets that are not met are reported by a warning.
+    length of a document has no say in its rate.  Each step goes down the gradient of the
+    squared residuals, scaled by the inverse curvature of the free rates; where that makes the
+    residuals grow, because other rates meet their bound, the step is halved.  Targets
+    that are not met are reported by a warning.
     """
-    steps: list[np.ndarray] = []
-    size = max(1, len(names))
-    careful, before = False, np.inf
-    while True:
-        have, curvature = totals(table, steps, size)
-        if not steps:
-            if not curvature.any():
-                return steps
-            whole = curvature
-            share = np.array([targets.get(name, 0.0) for name in names] or [1.0])
-            share = share / share.sum() if share.any() else have / have.sum()
-            main = int(np.argmax(share))
-            want = share * have[main] / share[main]
+    share = target_shares(names, targets)
+    reached = shift = np.zeros(max(1, len(names)))
+    step, least = shift, np.inf
+    for _ in range(MAX_STEPS):
+        have, curvature = totals(table, shift, share)
+        if least == np.inf:
+            if not have.any():
+                return shift
+            scale = inverse(curvature)
+            wanted = have / have.sum() if share is None else share
+            main = int(np.argmax(wanted))
+            want = wanted * have[main] / wanted[main]
         residual = have - want
         if np.abs(residual).max() <= TOLERANCE * want.sum():
-            return steps
-        if len(steps) == MAX_STEPS:
-            reached = {name: round(float(part), 4) for name, part in zip(names, have / max(have.sum(), 1e-9))}
-            warnings.warn(f"The mix misses its targets after {MAX_STEPS} steps; shares reached: {reached}", stacklevel=2)
-            return steps
-        error = float(residual @ inverse(whole) @ residual)
-        careful = careful or error > before
-        before = error
-        steps.append(inverse(whole if careful else curvature) @ residual)
+            return shift
+        error = float(residual @ scale @ residual)
+        if error < least:
+            reached, least, step, best = shift, error, inverse(curvature) @ residual, have
+        else:
+            step = step / 2
+        shift = reached + step
+    parts = {name: round(float(part), 4) for name, part in zip(names, best / best.sum())}
+    warnings.warn(f"The mix misses its targets after {MAX_STEPS} steps; shares reached: {parts}", stacklevel=2)
+    return reached
 
 
 def mixing_rates(
@@ -175,13 +185,13 @@ def mixing_rates(
     """
     scored, names = domain_posteriors(docs, domains, text_col)
     table = materialize(scored, "posteriors")
-    steps = fit_steps(table, names, targets)
+    shift, share = fit_shifts(table, names, targets), target_shares(names, targets)
 
     @F.pandas_udf("double")
     def rate(tokens: pd.Series, p: pd.Series) -> pd.Series:
         if not len(tokens):
             return pd.Series([], dtype="float64")
-        return pd.Series(np.where(tokens > 0, replay(np.vstack(p.to_numpy()), steps), 1.0))
+        return pd.Series(np.where(tokens > 0, projected_rates(np.vstack(p.to_numpy()), shift, share), 1.0))
 
     labels = F.array(*[F.lit(name) for name in names]) if names else F.array(F.lit("all"))
     return table.select("doc", "tokens", "p", labels.alias("domains"), rate("tokens", "p").alias("rate"))
@@ -193,14 +203,11 @@ def draw_documents(
     """Rows of ``docs`` by their rates, with all columns.
 
     The whole part of a rate says how often a row is repeated; the fraction is
-    met by a hash of id and text, so the draw is the same in every run.  A document
-    that belongs mainly to the most wanted domain is never thinned out.
+    met by a hash of id and text, so the draw is the same in every run.
     """
     mixed = mixing_rates(docs, domains, targets, text_col)
     draw = F.pmod(F.xxhash64("doc.doc_id", f"doc.{text_col}"), F.lit(1 << 20)) / (1 << 20)
-    wanted = F.map_from_arrays("domains", "p")[max(targets, key=targets.get)]
-    rate = F.when(wanted >= 0.5, F.greatest("rate", F.lit(1.0))).otherwise(F.col("rate"))
-    times = F.floor(rate + draw).cast("int")
+    times = F.floor(F.col("rate") + draw).cast("int")
     return mixed.where(times > 0).select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")
 
 

@@ -21,13 +21,12 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.graph import connected_components
-from wattline.llm.texts import materialize, read_table
+from wattline.llm.texts import materialize, read_table, text_function
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -65,14 +64,11 @@ def fingerprints(
 ) -> DataFrame:
     """``(doc_id, text_key, fp)`` of every row; texts without a word get fingerprint zero."""
 
-    @F.pandas_udf("long")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series(
-            [simhash(t if isinstance(t, str) else "", shingle_words) for t in texts], dtype="int64"
-        )
-
+    of_text = text_function(lambda text: (simhash(text, shingle_words),), "fp long")
     return docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), of_texts.asNondeterministic()(F.col(text_col)).alias("fp")
+        F.col(id_col).alias("doc_id"),
+        F.xxhash64(text_col).alias("text_key"),
+        of_text(F.col(text_col))["fp"].alias("fp"),
     )
 
 

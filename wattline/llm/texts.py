@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from wattline.operators.core import materialize
 
@@ -25,19 +27,22 @@ def constant_table(spark: SparkSession, rows: Sequence[Sequence], names: Sequenc
 
 
 def text_function(measure: Callable[[str], Sequence], schema: str) -> Callable[..., Column]:
-    """A column function that applies ``measure`` to each text of an Arrow batch.
+    """A column function that applies ``measure`` to each text.
 
     ``measure`` gets an empty string for a null text and returns one value per
-    field of ``schema``.  The function is marked as nondeterministic so that a
-    filter on its result does not make Spark compute it a second time.
+    field of ``schema``.  Texts leave their Arrow batch one at a time, so a task never
+    holds more than one of them as a Python string.  The function is marked as
+    nondeterministic so that a filter on its result does not make Spark compute it a second time.
     """
-    names = [part.split()[0] for part in schema.split(",")]
-
-    def per_batch(texts: pd.Series) -> pd.DataFrame:
-        rows = [measure(text if isinstance(text, str) else "") for text in texts]
-        return pd.DataFrame(rows, columns=names)
 
     def apply(text: Column) -> Column:
-        return F.pandas_udf(per_batch, schema).asNondeterministic()(text)
+        kind = to_arrow_type(StructType.fromDDL(schema))
+
+        def per_batch(texts: pa.Array) -> pa.Array:
+            columns = list(zip(*[measure(text.as_py() or "") for text in texts])) or [()] * kind.num_fields
+            fields = [pa.array(values, kind.field(i).type) for i, values in enumerate(columns)]
+            return pa.StructArray.from_arrays(fields, fields=list(kind))
+
+        return F.arrow_udf(per_batch, schema).asNondeterministic()(text)
 
     return apply

@@ -253,7 +253,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS
         .limit(rows)
     )
     chosen = materialize(chosen, "labelled")
-    training = materialize(docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "training")
+    texts = docs.select("doc_id", "text")
+    training = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "training")
     lexicon = learn_lexicon(training)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
