@@ -9,8 +9,10 @@ fetched and put into run-length indexes (see ``repeat_index``), which say at
 which offsets a string starts that occurs again.
 
 An anchor in very many different surroundings (one passage quoted all over the
-corpus) is dealt over several indexes.  The strings of such parts are also counted
-across the parts by a 128-bit digest, so no match is lost.
+corpus) is dealt over several indexes.  So that no match between them is lost, the
+strings of such parts are also compared across the parts: first sixteen neighbouring ones at a
+time, by a digest of the bytes that all of them hold, and then one by one where another part has the
+same bytes.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ LENGTH = 400
 GRAM_BYTES = 32
 CHUNK_BYTES = 1 << 20
 SEGMENTS_PER_PART = 512
+NEIGHBOURS = 16  # strings of a split group that are first compared together
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -113,14 +116,27 @@ def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-FOUND = "anchor long, digest long, first int, last int, window binary"
+FOUND = "anchor long, part int, digest long, first int, last int, core binary"
+
+
+def shared_cores(size: int, lead: int, length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Neighbouring strings of a segment as ``(number, first, last, start, end)``.
+
+    Strings are numbered by their distance before the anchor, so equal ones have equal numbers;
+    the bytes from ``start`` to ``end`` belong to every string of that number.
+    """
+    for number in range(lead // NEIGHBOURS + 1):
+        start = lead - number * NEIGHBOURS
+        first, last = max(0, start - NEIGHBOURS + 1), min(size - length, start)
+        if first <= last:
+            yield number, first, last, start, start - NEIGHBOURS + 1 + length
 
 
 def search_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Index whole groups, several at a time, and yield ranges of repeated starts.
 
-    For split groups the starts follow one by one with a digest of their string,
-    so that the parts can be compared; a string with a match here is told once.
+    For split groups the starts follow in small ranges with a digest of their common bytes,
+    so that the parts can be compared; equal ranges that have all their matches here are told once.
     """
     pending: list[dict] = []
     size = 0
@@ -133,24 +149,25 @@ def search_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             length,
         )
         rows: list[tuple] = []
-        told: set[tuple[int, bytes]] = set()
+        told: set[tuple] = set()
         for row, again in zip(pending, starts):
-            key = (row["anchor"], row["digest"])
+            key = (row["anchor"], row["part"], row["digest"])
             if len(again):
                 cuts = np.flatnonzero(np.diff(again) > 1)
                 firsts = again[np.concatenate(([0], cuts + 1))].tolist()
                 lasts = again[np.concatenate((cuts, [len(again) - 1]))].tolist()
                 rows += [(*key, a, b, None) for a, b in zip(firsts, lasts)]
             if row["split"]:
-                text, known = row["segment"], set(again.tolist())
-                for s in range(len(text) - length + 1):
-                    window = xxhash.xxh3_128_digest(text[s : s + length])
-                    if (row["part"], window) not in told:
-                        rows.append((*key, s, s, window))
-                    if s in known:
-                        told.add((row["part"], window))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.binary()]
+                text = row["segment"]
+                for number, first, last, start, end in shared_cores(len(text), row["lead"], length):
+                    if np.searchsorted(again, last, "right") - np.searchsorted(again, first) == last - first + 1:
+                        whole = (key[:2], number, xxhash.xxh3_128_digest(text[first : last + length]))
+                        if whole in told:
+                            continue
+                        told.add(whole)
+                    rows.append((*key, first, last, xxhash.xxh3_128_digest(text[start:end], number)))
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, kinds)], names=[p.split()[0] for p in FOUND.split(", ")]
         )
@@ -168,6 +185,44 @@ def search_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
         yield search()
 
 
+WINDOWS = "anchor long, digest long, first int, last int, window binary"
+
+
+def single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A digest of every string that ``wanted`` lists for each text."""
+    kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.binary()]
+    for batch in batches:
+        rows = [
+            (w["anchor"], w["digest"], s, s, xxhash.xxh3_128_digest(text[w["start"] + s : w["start"] + s + length]))
+            for text, wanted in zip(batch.column("raw").to_pylist(), batch.column("wanted").to_pylist())
+            for w in wanted
+            for s in range(w["first"], w["last"] + 1)
+        ]
+        columns = list(zip(*rows)) or [()] * 5
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=[p.split()[0] for p in WINDOWS.split(", ")]
+        )
+
+
+def matches_across_parts(texts: DataFrame, distinct: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """``(anchor, digest, first, last)``: starts in split groups whose string another part holds too."""
+    cores = found.where("core is not null")
+    shared = cores.groupBy("anchor", "core").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    places = distinct.select("anchor", "digest", "at")
+    wanted = (
+        cores.join(shared.where("low < high"), ["anchor", "core"])
+        .join(places, ["anchor", "digest"])
+        .groupBy("at.doc_key", "at.text_key")
+        .agg(F.collect_list(F.struct("anchor", "digest", "at.start", "first", "last")).alias("wanted"))
+    )
+    # Stored, so that Spark knows how little of the corpus this concerns.
+    wanted = materialize(wanted, "shared-cores")
+    single = texts.join(wanted, ["doc_key", "text_key"]).select("raw", "wanted")
+    single = materialize(single.mapInArrow(lambda b: single_strings(b, length), WINDOWS), "single-strings")
+    again = single.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
+    return single.join(again, ["anchor", "window"]).select("anchor", "digest", "first", "last")
+
+
 def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(doc_key, text_key, first, last)``: starts of strings that occur elsewhere too.
 
@@ -215,11 +270,10 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         .mapInArrow(lambda b: search_segments(b, length), FOUND),
         "found",
     )
-    single = found.where("window is not null")
-    again = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     ranges = (
-        found.where("window is null")
-        .unionByName(single.join(again, "window"))
+        found.where("core is null")
+        .select("anchor", "digest", "first", "last")
+        .unionByName(matches_across_parts(texts, distinct, found, length))
         .groupBy("anchor", "digest")
         .agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     )
