@@ -4,7 +4,7 @@ A classifier fitted on a small labelled table gives every document a probability
 for each domain, so a document counts towards several domains at once.  The
 expected tokens of a domain are the sum of rate x tokens x probability over all
 documents.  Projected-gradient least squares moves the rates, all one at first
-and never negative, until those sums match the targets.  Documents that belong mainly to the
+and never negative, until those sums match the targets.  Documents that surely belong to the
 most wanted domain never fall below one, so none of them is lost; the other rates make up for it.
 
 A gradient step needs only the residual of each domain, a handful of numbers, and so does
@@ -31,7 +31,9 @@ from wattline.llm.texts import materialize, read_table
 
 LABELLED_ROWS = 8_000
 FEATURES = 1 << 14
+SURE = 0.75  # probability from which a document counts as surely of a domain
 MAX_STEPS = 40
+STALLED_STEPS = 6  # steps without progress after which the targets are taken to be out of reach
 TOLERANCE = 1e-3
 #: Share of tokens wanted from each domain.
 TARGETS = {"good": 0.92, "poor": 0.05, "toxic": 0.03}
@@ -96,8 +98,8 @@ def target_shares(names: list[str], targets: Mapping[str, float]) -> np.ndarray
 
 
 def least_rates(p: np.ndarray, share: np.ndarray | None) -> np.ndarray:
-    """One for documents that belong mainly to the most wanted domain, zero for others."""
-    return np.zeros(len(p)) if share is None else (p[:, np.argmax(share)] >= 0.5).astype(float)
+    """One for documents that surely belong to the most wanted domain, zero for others."""
+    return np.zeros(len(p)) if share is None else (p[:, np.argmax(share)] >= SURE).astype(float)
 
 
 def projected_rates(p: np.ndarray, shift: np.ndarray, share: np.ndarray | None = None) -> np.ndarray:
@@ -150,7 +152,7 @@ def fit_shifts(table: DataFrame, names: list[str], targets: Mapping[str, float])
     """
     share = target_shares(names, targets)
     reached = shift = np.zeros(max(1, len(names)))
-    step, least = shift, np.inf
+    step, least, stalled = shift, np.inf, 0
     for _ in range(MAX_STEPS):
         have, curvature = totals(table, shift, share)
         if least == np.inf:
@@ -164,13 +166,16 @@ def fit_shifts(table: DataFrame, names: list[str], targets: Mapping[str, float])
         if np.abs(residual).max() <= TOLERANCE * want.sum():
             return shift
         error = float(residual @ scale @ residual)
+        stalled = 0 if error < 0.9 * least else stalled + 1
+        if stalled == STALLED_STEPS:
+            break
         if error < least:
             reached, least, step, best = shift, error, inverse(curvature) @ residual, have
         else:
             step = step / 2
         shift = reached + step
     parts = {name: round(float(part), 4) for name, part in zip(names, best / best.sum())}
-    warnings.warn(f"The mix misses its targets after {MAX_STEPS} steps; shares reached: {parts}", stacklevel=2)
+    warnings.warn(f"The mix misses its targets; shares reached: {parts}", stacklevel=2)
     return reached
 
 
