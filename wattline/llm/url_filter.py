@@ -25,8 +25,8 @@ RULES = (
 
 # Site names of the labelled table; every name appears with every address form.
 UNWANTED_SITES = (
-    "casino-win casino-bonus casino free-bets bets-online betting cheap-pills pills-discount pharma-pills "
-    "spam-farm link-farm spam ads-track adserver click-track adult-x xxx-adult adult-video slots-jackpot poker-win"
+    "casino-bonus casino royal-casino bets-online betting sure-bets pills-discount pharma-pills buy-pills "
+    "link-farm spam spam-mails adserver ads-network click-track track-pixel adult-video slots-jackpot poker-win"
 ).split()
 WANTED_SITES = (
     "university library gardening weather history theatre thinking nation stories mother therapy tradition "
