@@ -35,6 +35,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattline.llm.texts import materialize
 
@@ -237,10 +239,7 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema, size: Callable[[tuple],
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in held], schema)
 
 
-def arrow_schema(spark, ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
+def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -361,8 +360,7 @@ def repair_plans(turns: DataFrame) -> DataFrame:
     last, ``illegal`` the neighbours that break the pattern, and ``audit`` holds the
     initials of all edits in order.
     """
-    spark = turns.sparkSession
-    span_schema, plan_schema = arrow_schema(spark, SPAN_SCHEMA), arrow_schema(spark, PLAN_SCHEMA)
+    span_schema, plan_schema = arrow_schema(SPAN_SCHEMA), arrow_schema(PLAN_SCHEMA)
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = shared_spans(segments(arrow_rows(batches)))
@@ -412,7 +410,7 @@ def repaired_turns(turns: DataFrame, plans: DataFrame) -> DataFrame:
 
     ``edit`` tells which turns were kept (K), given another role (R) or inserted (I).
     """
-    schema = arrow_schema(turns.sparkSession, REPAIRED_SCHEMA)
+    schema = arrow_schema(REPAIRED_SCHEMA)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(edited(arrow_rows(batches)), schema, lambda row: 100 + len(row[-1]))
@@ -426,7 +424,7 @@ def repaired_digests(turns: DataFrame, plans: DataFrame) -> DataFrame:
     A conversation of which nothing is left has no row.
     """
     ddl = "conv_id long, repaired_sha256 string"
-    schema = arrow_schema(turns.sparkSession, ddl)
+    schema = arrow_schema(ddl)
 
     def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
         for conv, mine in groupby(edited(rows), key=lambda row: row[0]):
