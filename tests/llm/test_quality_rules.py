@@ -2,7 +2,18 @@ import random
 import re
 from collections import Counter
 
-from wattline.llm.quality_rules import PLAIN_BANDS, keep_good_documents, learn_bands, quality_report
+import numpy as np
+import pytest
+
+from wattline.llm.quality_rules import (
+    LEAST_ROWS,
+    NEARLY_ALL,
+    PLAIN_BANDS,
+    SLACK,
+    keep_good_documents,
+    learn_bands,
+    quality_report,
+)
 
 
 def by_hand(text):
@@ -89,5 +100,17 @@ def test_learned_bands_tell_thin_text_from_good(spark, documents):
     assert learn_bands(table, labels.limit(0)) == PLAIN_BANDS
 
 
+def test_bands_are_learned_from_every_good_document(spark, documents):
+    """Made-up short texts, and long ones spread among them: each length class reaches the bands whole."""
+    short = [prose(60, seed) for seed in range(50)]
+    rows = [(i, short[i % 50]) for i in range(9_000)]
+    rows += [(9_000 + i, prose(1_000, 200 + i)) for i in range(LEAST_ROWS)]
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", "1 AS quality")
+    bands = learn_bands(documents(rows), labels)
+    ratios = [r["lowest_chunk_ratio"] for r in quality_report(documents(rows[9_000:])).collect()]
+    low, middle, _ = np.quantile(ratios, NEARLY_ALL)
+    assert bands.chunk[0] == pytest.approx(low - SLACK * (middle - low))
+
+
 def test_empty_table(spark, documents):
     assert quality_report(documents([])).count() == 0

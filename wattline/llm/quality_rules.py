@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.texts import materialize, read_table, text_function
+from wattline.operators.core import exact_percentiles
 
 CHUNK_BYTES = 4_096
-LABELLED_ROWS = 8_000
 LEAST_ROWS = 100  # good documents that limits are taken from, at least
 SLACK = 0.5  # room beyond the range of good documents, as a share of it
+NEARLY_ALL = (0.005, 0.5, 0.995)  # quantiles that tell the range of good documents
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -59,32 +60,63 @@ class Bands(NamedTuple):
 PLAIN_BANDS = Bands((7, 8, 9, 11, 15), (0.40, 0.42, 0.40, 0.34, 0.22), (9.99, 0.90, 0.85, 0.70, 0.66), (0.15, 0.70))
 
 
-def limits(ratios: np.ndarray) -> tuple[float, float]:
-    """The range of nearly all ratios with some room on both sides."""
-    low, middle, high = np.quantile(ratios, (0.005, 0.5, 0.995))
-    return float(low - SLACK * (middle - low)), float(high + SLACK * (high - middle))
+def limits(quantiles: list[float]) -> tuple[float, float]:
+    """The range of nearly all ratios, from their ``NEARLY_ALL`` quantiles, with some room on both sides."""
+    low, middle, high = quantiles
+    return low - SLACK * (middle - low), high + SLACK * (high - middle)
 
 
-def fit_bands(table: np.ndarray) -> Bands:
-    """Bands from ``(size, ratio, lowest chunk, highest chunk)`` of good documents.
+def bent_line(good: DataFrame) -> tuple[int, np.ndarray]:
+    """The first bend and the heights at all bends of the line that good documents lie around.
 
-    Good documents lie around a line with a bend at every doubling of the length, found by
-    least squares.  How far they stray from it also depends on the length, so each bend
+    The line has a bend at every doubling of the length and is found by least squares.  Each
+    length class adds five sums to the equations, so any number of documents fits.
+    """
+    sums = good.groupBy("bend").agg(
+        F.count("*"), F.sum("part"), F.sum(F.col("part") ** 2), F.sum("ratio"), F.sum(F.col("part") * F.col("ratio"))
+    )
+    rows = sorted(tuple(row) for row in sums.collect())
+    first = rows[0][0]
+    bends = rows[-1][0] - first + (2 if rows[-1][2] > 0 else 1)
+    straight = np.diff(np.eye(bends), n=min(2, bends), axis=0)  # for bends without documents
+    left, right = np.zeros((bends + 1, bends + 1)), np.zeros(bends + 1)
+    left[:bends, :bends] = straight.T @ straight
+    for bend, count, part, square, ratio, product in rows:
+        at = slice(bend - first, bend - first + 2)
+        left[at, at] += [[count - 2 * part + square, part - square], [part - square, square]]
+        right[at] += [ratio - product, product]
+    return first, np.linalg.lstsq(left[:bends, :bends], right[:bends], rcond=None)[0]
+
+
+def fit_bands(good: DataFrame) -> Bands:
+    """Bands from ``size``, ``ratio``, ``low_chunk`` and ``high_chunk`` of good documents.
+
+    How far good documents stray from their line also depends on the length, so each bend
     takes its limits from the documents around it, and from all where those are few.
+    Distances are rounded to five decimals, so their exact quantiles need little memory
+    however many documents there are.
     """
-    if len(table) < LEAST_ROWS:
+    chunks = good.agg(
+        F.count("*"), F.count("low_chunk"), *[exact_percentiles(c, NEARLY_ALL) for c in ("low_chunk", "high_chunk")]
+    )
+    count, chunked, low, high = chunks.first()
+    if count < LEAST_ROWS:
         return PLAIN_BANDS
-    size, ratio = np.log2(table[:, 0]), table[:, 1]
-    bits = np.arange(math.floor(size.min()), math.ceil(size.max()) + 1)
-    shares = np.maximum(0, 1 - np.abs(size[:, None] - bits))  # of the bends in a document's place on the line
-    straight = np.diff(np.eye(len(bits)), n=2, axis=0)  # for bends without documents
-    middle = np.linalg.lstsq(np.vstack((shares, straight)), np.append(ratio, np.zeros(len(straight))), rcond=None)[0]
-    apart = ratio - shares @ middle
-    around = [apart[np.abs(size - bit) < 0.75] for bit in bits]
-    bands = np.array([limits(near if len(near) >= LEAST_ROWS else apart) for near in around]) + middle[:, None]
-    chunks = table[~np.isnan(table[:, 2])]
-    chunk = (limits(chunks[:, 2])[0], limits(chunks[:, 3])[1]) if len(chunks) >= LEAST_ROWS else PLAIN_BANDS.chunk
-    return Bands(*(tuple(map(float, row)) for row in (bits, *bands.T)), chunk)
+    chunk = (limits(low)[0], limits(high)[1]) if chunked >= LEAST_ROWS else PLAIN_BANDS.chunk
+    bits = F.log2("size")
+    good = good.select("ratio", F.floor(bits).cast("int").alias("bend"), (bits - F.floor(bits)).alias("part"))
+    first, middle = bent_line(good)
+    heights, at = F.array(*[F.lit(float(height)) for height in middle]), F.col("bend") - first
+    line = F.get(heights, at) * (1 - F.col("part")) + F.coalesce(F.get(heights, at + 1), F.lit(0.0)) * F.col("part")
+    around = F.array(
+        F.lit(-1), F.when(F.col("part") < 0.75, F.col("bend")), F.when(F.col("part") > 0.25, F.col("bend") + 1)
+    )
+    apart = good.select(F.round(F.col("ratio") - line, 5).alias("apart"), F.explode(around).alias("near"))
+    found = apart.where("near is not null").groupBy("near").agg(F.count("*"), exact_percentiles("apart", NEARLY_ALL))
+    ranges = {near: limits(quantiles) for near, rows, quantiles in found.collect() if near < 0 or rows >= LEAST_ROWS}
+    bends = range(first, first + len(middle))
+    bands = np.array([ranges.get(bend, ranges[-1]) for bend in bends]) + middle[:, None]
+    return Bands(*(tuple(map(float, row)) for row in (bends, *bands.T)), chunk)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -148,23 +180,26 @@ def text_measures(text: Column, bands: Bands) -> Column:
     return text_function(partial(measure, bands=bands), MEASURES)(text)
 
 
-def learn_bands(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = LABELLED_ROWS
-) -> Bands:
-    """Bands of the documents that ``labels`` calls good and the word rules pass.
+def learn_bands(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Bands:
+    """Bands of all documents that ``labels`` calls good and the word rules pass.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good.  At most ``rows`` of them are
-    used, chosen by a hash of the id; with too few, wide bands hold.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good.  With too few of them, wide
+    bands hold.  Texts are measured where they are read, so only numbers meet the labels.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = materialize(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "good-documents")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    measured = texts.join(F.broadcast(good), "doc_id").select(
-        F.octet_length("text").alias("size"), text_measures(F.col("text"), PLAIN_BANDS).alias("m")
+    measured = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.octet_length(text_col).alias("size"),
+        text_measures(F.col(text_col), PLAIN_BANDS).alias("m"),
+    ).where("not m.base_failed")
+    numbers = measured.select(
+        "doc_id",
+        "size",
+        F.col("m.zstd_ratio").alias("ratio"),
+        F.col("m.lowest_chunk_ratio").alias("low_chunk"),
+        F.col("m.highest_chunk_ratio").alias("high_chunk"),
     )
-    passed = measured.where("not m.base_failed")
-    names = ("size", "m.zstd_ratio", "m.lowest_chunk_ratio", "m.highest_chunk_ratio")
-    return fit_bands(np.array(passed.select(*names).collect(), float).reshape(-1, len(names)))
+    return fit_bands(materialize(numbers.join(good, "doc_id").drop("doc_id"), "good-documents"))
 
 
 def quality_report(
