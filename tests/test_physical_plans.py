@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from data_folders import data_root
 from wattline.operators.core import top_k
 from wattline.plans.dimensions import plant_operators_from
-from wattline.plans.feeds import build_offers
+from wattline.plans.feeds import batch_status, build_offers
 from wattline.plans.spot import build_spot_prices, spot_daily_stats
 from wattline.sources.tables import read_landed
 
@@ -44,3 +45,10 @@ def test_top_k_is_a_take_ordered(spark):
     limited = plan.orderBy(F.col("v").desc(), F.col("k")).limit(10)
     assert "TakeOrderedAndProject" in limited._jdf.queryExecution().executedPlan().toString()
     assert top_k(plan, [F.col("v").desc(), F.col("k")], 10).count() == 10
+
+
+def test_file_status_moves_blocks_of_records_and_not_the_records(spark):
+    feed = spark.range(6_400).selectExpr("'spot/2024-01/a.json' AS batch", "id AS seq", "'2024-01-01T00:00:00' AS ts")
+    status = batch_status(feed, "ts", False)
+    assert not re.search(r"hashpartitioning\([^)]*seq#", plan_of(status))
+    assert [tuple(r) for r in status.collect()] == [("spot/2024-01/a.json", 6_400, 0, True)]
