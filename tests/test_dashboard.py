@@ -12,6 +12,7 @@ from oracle import assert_same_rows
 from wattline.catalog import QUERIES
 from wattline.plans import feeds
 from wattline.plans.dashboard import Selection, run_publish_dashboard_reports
+from wattline.plans.feeds import batch_status
 from wattline.plans.quality import month_load_plan
 from wattline.sources.tables import LANDED_SCHEMAS, read_landed
 
@@ -73,6 +74,17 @@ def files(spark, feed, *names):
     return spark.createDataFrame(rows, LANDED_SCHEMAS[feed])
 
 
+def test_month_load_plan_counts_each_record_once_wherever_its_number_lies(spark):
+    """Copies, gaps, numbers below zero and a missing number."""
+    numbers = [0, 0, 63, 64, -1, -64, 2**40, 2**40, None, None]
+    rows = [("spot/2024-01/a.json", seq, "PB_Nal", "n/d" if seq in (0, -1, None) else None, "1", "TX1") for seq in numbers]
+    feed = spark.createDataFrame(rows, LANDED_SCHEMAS["spot_feed"])
+    status = batch_status(feed, "ts", False).first()
+    assert (status["records"], status["bad_times"], status["usable"]) == (7, 3, False)
+    (load,) = month_load_plan({"spot": feed}, start="2024-01-01").collect()
+    assert (load["files"], load["unusable"], load["records"], load["fetch"]) == (1, 1, 7, True)
+
+
 def test_month_load_plan(spark):
     landed = {
         "spot": files(spark, "spot_feed", "spot/2024-01/a.json", "spot/2024-01/b.json", "spot/2024-03/a.json"),
