@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wattline.plans import feeds
 from wattline.plans.landed_files import market_bulletin
 from wattline.plans.market import generation_weighted_offer
 from wattline.plans.offer_reports import facet_options, offer_plant_matrix
@@ -172,3 +173,10 @@ def test_bulletin_has_every_date_of_any_table(spark):
         (first, 15.0, 10.0, 20.0, 4.0, 1, None, None),
         (second, None, None, None, None, 0, 3.0, 2.0),
     ]
+
+
+def test_tasks_that_drop_copies_get_a_bounded_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "PARTITION_RECORDS", 10)
+    records = spark.range(1_000).selectExpr("'o/2024-01/1' AS batch", "id % 500 AS seq")
+    once = feeds.distinct_records(records)
+    assert once.count() == 500 and once.rdd.getNumPartitions() >= 100
