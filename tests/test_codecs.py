@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
 import os
 
 from wattline.sources.csv_files import read_csv, write_csv
@@ -56,6 +58,20 @@ def test_json_payloads_round_trip_with_empty_and_broken_files(spark, scratch):
     }
 
 
+def test_payload_files_are_whole_and_in_order(spark, scratch):
+    """Many files, their records and copies in mixed order, from numbers that do not start at 0."""
+    records = spark.range(2_000).selectExpr(
+        "concat('b/', id % 40) AS batch", "5 + (id * 7 % 1000) AS seq", "cast(id * 7 % 1000 AS string) AS value"
+    )
+    write_json_payloads(records, f"{scratch}/many", ("value",))
+    files = glob.glob(f"{scratch}/many/batch=*/*.txt")
+    assert len(files) == 40
+    for file in files:
+        with open(file) as fh:
+            values = [int(record["value"]) for record in json.load(fh)]
+        assert values == sorted(set(values)) and len(values) == 25
+
+
 def test_workbook_bytes_decode_back():
     data = workbook_bytes(["date", "h00", "version"], [(5, ["2024-01-02", " 1.5", None]), (4, ["2024-01-01", "n/d", "TX1"])], 3)
     assert list(decode_workbook(data, 3)) == [
