@@ -129,3 +129,17 @@ def test_numeric_date_cells_are_serial_dates_but_text_digits_stay_text():
             dst.writestr(item, body)
     assert list(decode_workbook(buf.getvalue(), 3)) == [(4, {"date": "2023-03-15", "h00": "1"})]
     assert list(decode_workbook(data, 3)) == [(4, {"date": "45000", "h00": "1"})]
+
+
+def test_payload_loader_parses_each_file_once(spark, scratch):
+    """What it has read stays, even if a file changes afterwards; the payloads are made up."""
+    from wattline.sources.json_payloads import load_payload_batches
+
+    os.makedirs(f"{scratch}/once/batch=a")
+    for text in ('[{"value":"1"},{"value":"2"}]', "[]"):
+        with open(f"{scratch}/once/batch=a/part-00000.txt", "w") as fh:
+            fh.write(text)
+        if text != "[]":
+            records, status = load_payload_batches(spark, f"{scratch}/once", ("value",))
+    assert sorted(r["value"] for r in records.collect()) == ["1", "2"]
+    assert [(r["records"], r["usable"]) for r in status.collect()] == [(2, True)]
