@@ -76,6 +76,19 @@ def test_offer_upserts_and_repeats_equal_the_build(spark, scratch):
     assert got == rows_of(build_offers(feed, ops))
 
 
+def test_merged_files_are_passed_over_before_their_records_are_summed(spark, scratch):
+    summed = []
+
+    def partials(records):
+        summed.append(records.count())
+        return inc.offer_batch_partials(records)
+
+    feed = inc.Feed("offer_feed", inc.OFFER_STATE, "date", partials)
+    for _ in range(2):
+        inc.upsert(spark, feed, f"{scratch}/again", landed(spark, "offer_feed", OFFERS))
+    assert summed == [len(OFFERS), 0]
+
+
 def test_file_stream_resumes_and_ignores_relanded_files(spark, scratch):
     feed = landed(spark, "spot_feed", SPOT)
     landing, folder = f"{scratch}/landing", f"{scratch}/state"

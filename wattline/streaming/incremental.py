@@ -154,8 +154,8 @@ def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) ->
     The merge always starts from the latest published version, so streams and
     upserts may share a folder.  Merging the same records again changes nothing:
     spot state keeps the best record per hour, and the other feeds pass over
-    batches that their ledger lists.  A restarted stream or upsert may therefore
-    repeat its last step.
+    batches that their ledger lists, before any of their records is parsed or moved.
+    A restarted stream or upsert may therefore repeat its last step.
 
     New records are summed up per batch and plant-day, or settled per hour, and
     stored first, so they are read once.  Only the months that they belong to are then read
@@ -167,10 +167,11 @@ def upsert(spark: SparkSession, feed: Feed, folder: str, records: DataFrame) ->
     if feed.partials is None:
         fresh = materialize(settled_records(spot_records(records)).select(*columns), f"{feed.name}-winners")
     else:
-        partials = materialize(feed.partials(records), f"{feed.name}-partials")
-        _log_skipped("malformed times", partials.where("bad > 0").select("batch").distinct())
         ledger = state.read_version(spark, f"{folder}/ledger", latest, LEDGER)
-        fresh = drop_bad_batches(partials).join(ledger, "batch", "left_anti").select(*columns)
+        unseen = records.join(ledger, "batch", "left_anti")
+        partials = materialize(feed.partials(unseen), f"{feed.name}-partials")
+        _log_skipped("malformed times", partials.where("bad > 0").select("batch").distinct())
+        fresh = drop_bad_batches(partials).select(*columns)
         merged = ledger.unionByName(partials.select("batch").distinct()).distinct()
         state.write_version(merged, f"{folder}/ledger", version)
     month = F.date_format(feed.day, "yyyy-MM")
