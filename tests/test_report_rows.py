@@ -177,6 +177,6 @@ def test_bulletin_has_every_date_of_any_table(spark):
 
 def test_tasks_that_drop_copies_get_a_bounded_number_of_records(spark, monkeypatch):
     monkeypatch.setattr(feeds, "PARTITION_RECORDS", 10)
-    records = spark.range(1_000).selectExpr("'o/2024-01/1' AS batch", "id % 500 AS seq")
+    records = spark.range(1_000).selectExpr("concat('o/2024-01/', id % 2) AS batch", "id % 500 AS seq")
     once = feeds.distinct_records(records)
     assert once.count() == 500 and once.rdd.getNumPartitions() >= 100
